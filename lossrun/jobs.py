@@ -18,11 +18,21 @@ from lossrun.operators import identity as ident
 from lossrun.operators import quantiles as qt
 from lossrun.operators import requests as rq
 from lossrun.operators import utilization as ut
+from lossrun.plans import inline as inline_plan
 from lossrun.plans.batch import ReportBatch
+from lossrun.plans.run import rendered_reports, stamped_run_log
+from lossrun.plans.run import run_batch as run_batch_plan
 from lossrun.schemas import REPORT_KEY, REQUEST_KEY
 from lossrun.settings import DEFAULT_SETTINGS, ReportSettings
 from lossrun.sources import manifests as mf
-from lossrun.sources.tables import read_table
+from lossrun.session import output_root, shared_dir, source_tag
+from lossrun.sinks.writers import write_documents, write_table
+from lossrun.sinks.writers import write_run_log as store_run_log
+from lossrun.sources import inline as inline_src
+from lossrun.sources.tables import Sources, read_table, stage_sources
+from lossrun.streaming.keyed import file_stream
+from lossrun.streaming.manifests import process_manifest_stream
+from lossrun.streaming.totals import keep_experience_totals, keep_latest_runs
 
 
 def _batch(spark: SparkSession, source_dir: str, settings: ReportSettings) -> ReportBatch:
@@ -323,3 +333,115 @@ def report_name(spark: SparkSession, source_dir: str, settings: ReportSettings =
 def assemble_reports(spark: SparkSession, source_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Each successful report as one nested document row."""
     return _batch(spark, source_dir, settings).assembled
+
+
+# ---- stored outputs ------------------------------------------------------------
+
+
+def _out(spark: SparkSession, source_dir: str, settings: ReportSettings, name: str) -> str:
+    """Output folder of one job for one source folder (and register the
+    shared checkpoint folder that writers cut lineage into)."""
+    shared_dir(spark)
+    return f"{output_root(spark, settings.output_dir)}/{name}/{source_tag(source_dir)}"
+
+
+def render_reports(spark: SparkSession, source_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Each successful report rendered as an HTML document."""
+    return rendered_reports(_batch(spark, source_dir, settings))
+
+
+def write_reports(spark: SparkSession, source_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Store one HTML document per successful report; returns the listing."""
+    folder = _out(spark, source_dir, settings, "reports")
+    return write_documents(rendered_reports(_batch(spark, source_dir, settings)), folder)
+
+
+def write_run_log(spark: SparkSession, source_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Store each batch's run log under its batch stamp; returns the stored rows."""
+    folder = _out(spark, source_dir, settings, "run_log")
+    return store_run_log(stamped_run_log(_batch(spark, source_dir, settings)), folder)
+
+
+def run_batch(spark: SparkSession, source_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Main job: all manifests -> stored documents, quarantine and run log."""
+    folder = _out(spark, source_dir, settings, "batch")
+    return run_batch_plan(_batch(spark, source_dir, settings), folder)
+
+
+def stream_manifests(spark: SparkSession, source_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Run batches as manifests arrive; resumes from its checkpoint."""
+    folder = _out(spark, source_dir, settings, "stream_manifests")
+    manifests = file_stream(spark, source_dir, "manifests", max_files=1)
+    return process_manifest_stream(
+        spark, manifests, Sources.from_dir(spark, source_dir), settings, f"{folder}/out", f"{folder}/checkpoint"
+    )
+
+
+def conform_sources(spark: SparkSession, source_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Check the four sources against their schemas and stage conformed copies."""
+    return stage_sources(spark, source_dir, _out(spark, source_dir, settings, "staged"))
+
+
+def presum_experience(spark: SparkSession, source_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Materialize experience totals per number, line and year, partitioned by year."""
+    folder = _out(spark, source_dir, settings, "presum_experience")
+    write_table(ex.presum_experience(read_table(spark, source_dir, "experience")), folder, ["expyr"])
+    return spark.read.parquet(folder).select("grpnum", "lob", "lobdesc", "expyr", "earned_premium", "incurred_claims", "n_rows")
+
+
+def presum_utilization(spark: SparkSession, source_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Materialize usage totals per number, line and benefit."""
+    folder = _out(spark, source_dir, settings, "presum_utilization")
+    write_table(ut.presum_utilization(read_table(spark, source_dir, "utilization")), folder)
+    return spark.read.parquet(folder)
+
+
+def stream_experience_totals(spark: SparkSession, source_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Keep per-number experience totals current as postings stream in."""
+    folder = _out(spark, source_dir, settings, "stream_experience_totals")
+    postings = file_stream(spark, source_dir, "experience")
+    return keep_experience_totals(spark, postings, f"{folder}/table", f"{folder}/checkpoint")
+
+
+def stream_latest_runs(spark: SparkSession, source_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Keep each group list's latest utilization run as log rows stream in."""
+    folder = _out(spark, source_dir, settings, "stream_latest_runs")
+    log = file_stream(spark, source_dir, "utilization_log")
+    return keep_latest_runs(spark, log, f"{folder}/table", f"{folder}/checkpoint")
+
+
+# ---- inline documents ----------------------------------------------------------
+
+
+def _docs(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_table(spark, source_dir, "inline_reports")
+
+
+def read_inline_data(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows of every section of every readable inline document."""
+    return inline_src.read_inline_data(_docs(spark, source_dir))
+
+
+def quarantine_inline_reports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Inline documents that cannot make a report, with the reason."""
+    return inline_src.quarantine_inline_reports(_docs(spark, source_dir))
+
+
+def inline_roster(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Roster rows supplied with each readable inline document."""
+    return inline_src.inline_roster(_docs(spark, source_dir))
+
+
+def inline_experience_series(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Experience of each inline document, formatted and ordered."""
+    return inline_plan.inline_experience_series(_docs(spark, source_dir))
+
+
+def inline_utilization_ranking(spark: SparkSession, source_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Usage of each inline document, folded and ordered."""
+    return inline_plan.inline_utilization_ranking(_docs(spark, source_dir), settings)
+
+
+def render_inline_reports(spark: SparkSession, source_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Each readable inline document rendered as one HTML report."""
+    return inline_plan.render_inline_reports(_docs(spark, source_dir), settings)
