@@ -31,7 +31,7 @@ def write_documents(docs: DataFrame, folder: str) -> DataFrame:
 
 def read_documents(spark, folder: str) -> DataFrame:
     """Stored documents: manifest_id, file_name and the document text."""
-    return spark.read.option("wholetext", True).text(folder).select("manifest_id", "file_name", F.col("value").alias("html"))
+    return spark.read.text(folder, wholetext=True).select("manifest_id", "file_name", F.col("value").alias("html"))
 
 
 def write_run_log(log: DataFrame, folder: str) -> DataFrame:
