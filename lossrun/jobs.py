@@ -353,7 +353,8 @@ def render_reports(spark: SparkSession, source_dir: str, settings: ReportSetting
 def write_reports(spark: SparkSession, source_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Store one HTML document per successful report; returns the listing."""
     folder = _out(spark, source_dir, settings, "reports")
-    return write_documents(rendered_reports(_batch(spark, source_dir, settings)), folder)
+    listing = write_documents(rendered_reports(_batch(spark, source_dir, settings)), folder)
+    return listing.select(*REPORT_KEY, "file_name", "n_bytes")
 
 
 def write_run_log(spark: SparkSession, source_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lossrun.schemas import REPORT_KEY
@@ -12,26 +12,46 @@ def _dynamic(df: DataFrame):
     return df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
 
 
+# File systems cap a path component at 255 bytes; report names built from long
+# titles can exceed that, so those are stored under a shortened name that
+# keeps a digest of the full name (unique within a manifest).
+MAX_STORED_NAME = 200
+
+
+def stored_name(file_name: Column) -> Column:
+    """Path-safe stored name of a document file."""
+    short = F.concat(F.substring(file_name, 1, 150), F.lit("-"), F.substring(F.sha2(file_name, 256), 1, 16), F.lit(".html"))
+    return F.when(F.octet_length(file_name) <= MAX_STORED_NAME, file_name).otherwise(short)
+
+
 def write_documents(docs: DataFrame, folder: str) -> DataFrame:
     """Store one HTML document per report.
 
     ``docs`` holds REPORT_KEY, file_name and html. Each document lands in its
-    own partition ``manifest_id=<id>/file_name=<name>.html/`` as a single text
-    file, so a rerun of a manifest replaces exactly its documents. Returns the
-    listing: REPORT_KEY, file_name and the document's size in bytes.
+    own partition ``manifest_id=<id>/document=<stored name>/`` as a single
+    text file, so a rerun of a manifest replaces exactly its documents.
+    Returns the listing: REPORT_KEY, file_name, stored_name and the document's
+    size in bytes.
     """
-    rows = docs.select("manifest_id", "file_name", "html", *[c for c in REPORT_KEY if c != "manifest_id"]).checkpoint()
+    rows = docs.select(*REPORT_KEY, "file_name", "html").withColumn("document", stored_name(F.col("file_name"))).checkpoint()
     (
-        _dynamic(rows.select("manifest_id", "file_name", "html").repartition("manifest_id", "file_name"))
-        .partitionBy("manifest_id", "file_name")
+        _dynamic(rows.select("manifest_id", "document", "html").repartition("manifest_id", "document"))
+        .partitionBy("manifest_id", "document")
         .text(folder)
     )
-    return rows.select(*REPORT_KEY, "file_name", F.octet_length("html").cast("bigint").alias("n_bytes"))
+    return rows.select(
+        *REPORT_KEY,
+        "file_name",
+        F.col("document").alias("stored_name"),
+        F.octet_length("html").cast("bigint").alias("n_bytes"),
+    )
 
 
 def read_documents(spark, folder: str) -> DataFrame:
-    """Stored documents: manifest_id, file_name and the document text."""
-    return spark.read.text(folder, wholetext=True).select("manifest_id", "file_name", F.col("value").alias("html"))
+    """Stored documents: manifest_id, stored name and the document text."""
+    return spark.read.text(folder, wholetext=True).select(
+        "manifest_id", F.col("document").alias("stored_name"), F.col("value").alias("html")
+    )
 
 
 def write_run_log(log: DataFrame, folder: str) -> DataFrame:

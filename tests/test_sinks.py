@@ -39,8 +39,8 @@ def test_documents_rerun_replaces_only_its_manifest(spark, data_dir, tmp_path):
         if not path.startswith(f"manifest_id={one_id}/"):
             assert first[path] == mtime
     stored = read_documents(spark, folder)
-    names = {(r["manifest_id"], r["file_name"]) for r in stored.collect()}
-    assert names == {(r["manifest_id"], r["file_name"]) for r in listing.collect()}
+    names = {(r["manifest_id"], r["stored_name"]) for r in stored.collect()}
+    assert names == {(r["manifest_id"], r["stored_name"]) for r in listing.collect()}
     assert all(r["html"].startswith("<!DOCTYPE html>") for r in stored.collect())
 
 
