@@ -32,11 +32,18 @@ def validate_requests(requests: DataFrame, settings: ReportSettings) -> DataFram
 
     A from date is not checked without a thru date, since it is then discarded.
     """
-    rtype = F.upper(F.coalesce(F.col("report_type"), F.lit("B")))
+    checked = requests.select(
+        "*",
+        F.upper(F.coalesce(F.col("report_type"), F.lit("B"))).alias("_rtype"),
+        is_valid_date(F.col("thrudate")).alias("_thru_ok"),
+        is_valid_date(F.col("fromdate")).alias("_from_ok"),
+    )
+    rtype = F.col("_rtype")
     thru_given = F.col("thrudate").isNotNull()
-    thru_ok = is_valid_date(F.col("thrudate"))
+    thru_ok = F.col("_thru_ok")
     from_given = F.col("fromdate").isNotNull()
-    from_ok = is_valid_date(F.col("fromdate"))
+    from_ok = F.col("_from_ok")
+    # (condition, failure class, cause) in the order they are checked
     checks = [
         (F.col("grpnums").isNull(), UNKNOWN_GROUPS, "group list missing or not a list of strings"),
         (~rtype.isin(*settings.report_types), UNKNOWN_GROUPS, "unknown report type"),
@@ -44,16 +51,18 @@ def validate_requests(requests: DataFrame, settings: ReportSettings) -> DataFram
         (thru_given & ~thru_ok, COULD_NOT_RUN, "invalid thru date"),
         (thru_given & from_given & ~from_ok, COULD_NOT_RUN, "invalid from date"),
     ]
-    failure = F.lit(None).cast("string")
-    error = F.lit(None).cast("string")
-    for cond, klass, cause in reversed(checks):
-        failure = F.when(cond, F.lit(klass)).otherwise(failure)
-        error = F.when(cond, F.lit(cause)).otherwise(error)
+    code = F.lit(None).cast("int")
+    for i, (cond, _, _) in reversed(list(enumerate(checks))):
+        code = F.when(cond, F.lit(i)).otherwise(code)
+    failures = F.array(*[F.lit(klass) for _, klass, _ in checks])
+    causes = F.array(*[F.lit(cause) for _, _, cause in checks])
     return (
-        requests.withColumn("report_type", rtype)
-        .withColumn("failure", failure)
-        .withColumn("error", error)
-        .withColumn("valid", F.col("failure").isNull())
+        checked.withColumn("_code", code)
+        .withColumn("report_type", rtype)
+        .withColumn("failure", F.try_element_at(failures, F.col("_code") + 1))
+        .withColumn("error", F.try_element_at(causes, F.col("_code") + 1))
+        .withColumn("valid", F.col("_code").isNull())
+        .drop("_rtype", "_thru_ok", "_from_ok", "_code")
     )
 
 

@@ -26,6 +26,7 @@ from lossrun.operators import identity as ident
 from lossrun.operators import requests as rq
 from lossrun.operators import utilization as ut
 from lossrun.schemas import CONSOLIDATED, REPORT_KEY, REQUEST_KEY
+from lossrun.session import shared_dir
 from lossrun.settings import DEFAULT_SETTINGS, ReportSettings
 from lossrun.sources.manifests import quarantine_manifests, read_requests
 from lossrun.sources.tables import Sources, read_table
@@ -79,18 +80,41 @@ class ReportBatch:
     def quarantined(self) -> DataFrame:
         return quarantine_manifests(self.manifests)
 
+    @cached_property
+    def checked(self) -> DataFrame:
+        """Every request with its validation, and for valid ones the window and
+        sections. Materialized once (one row per request) and cut from its
+        lineage, so the many plans that start from the requests reuse it
+        instead of re-parsing the manifests."""
+        validated = rq.validate_requests(self.requests, self.settings)
+        windowed = rq.reporting_window(validated, self.settings)
+        window_cols = ["from_date", "thru_date", "from_year", "thru_year"]
+        rows = windowed.select(
+            *validated.columns,
+            *[F.when(F.col("valid"), F.col(c)).alias(c) for c in window_cols],
+            (F.col("valid") & F.col("report_type").isin("B", "E")).alias("has_experience"),
+            (F.col("valid") & F.col("report_type").isin("B", "U")).alias("has_utilization"),
+        )
+        return self._materialize(rows)
+
     @cached_property
     def validated(self) -> DataFrame:
-        return rq.validate_requests(self.requests, self.settings)
+        return self.checked
 
     @cached_property
     def valid(self) -> DataFrame:
         """Valid requests with their reporting window."""
-        return rq.reporting_window(self.validated.where("valid"), self.settings)
+        return self.checked.where("valid")
 
     @cached_property
     def sections(self) -> DataFrame:
-        return rq.select_sections(self.valid)
+        return self.valid.select(*REQUEST_KEY, "report_type", "has_experience", "has_utilization")
+
+    def _materialize(self, df: DataFrame) -> DataFrame:
+        """Compute ``df`` now and cut its lineage into the shared checkpoint
+        folder (reliable: it survives the loss of an executor)."""
+        shared_dir(df.sparkSession)
+        return df.checkpoint(eager=True)
 
     @cached_property
     def groups(self) -> DataFrame:
