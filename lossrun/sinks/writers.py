@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lossrun.schemas import REPORT_KEY
 
@@ -24,44 +25,115 @@ def stored_name(file_name: Column) -> Column:
     return F.when(F.octet_length(file_name) <= MAX_STORED_NAME, file_name).otherwise(short)
 
 
+def _file_writer(folder: str, keep: list[str]):
+    """A mapInPandas function storing each row's ``text`` as the file
+    ``<folder>/<directory>/<name>``; yields the ``keep`` columns and n_bytes.
+
+    Each file is written under a hidden temporary name and then moved into
+    place, so readers never see a partial file and a retried task simply
+    rewrites the same files.
+    """
+
+    def write(batches):
+        import uuid
+
+        import pandas as pd
+        from pyarrow import fs as pafs
+
+        filesystem, root = pafs.FileSystem.from_uri(folder)
+        made: set[str] = set()
+        for pdf in batches:
+            sizes = []
+            for sub, name, text in zip(pdf["directory"], pdf["name"], pdf["text"]):
+                directory = f"{root}/{sub}"
+                if directory not in made:
+                    filesystem.create_dir(directory, recursive=True)
+                    made.add(directory)
+                data = text.encode("utf-8")
+                temporary = f"{directory}/.{uuid.uuid4().hex}.tmp"
+                with filesystem.open_output_stream(temporary) as out:
+                    out.write(data)
+                filesystem.move(temporary, f"{directory}/{name}")
+                sizes.append(len(data))
+            out_frame = pdf[keep].copy()
+            out_frame["n_bytes"] = pd.Series(sizes, dtype="int64", index=pdf.index)
+            yield out_frame
+
+    return write
+
+
+def write_files(files: DataFrame, folder: str, keep: list[str], spread_by: list[str]) -> DataFrame:
+    """Store one file per row of ``files`` (columns directory, name, text and
+    ``keep``), written by the executors directly, with no per-file commit step
+    on the driver. Returns the ``keep`` columns with each file's size, computed
+    once (checkpointed)."""
+    schema = T.StructType([files.schema[c] for c in keep] + [T.StructField("n_bytes", T.LongType())])
+    spread = files.select("directory", "name", "text", *keep).repartition(*spread_by)
+    return spread.mapInPandas(_file_writer(folder, keep), schema).checkpoint()
+
+
 def write_documents(docs: DataFrame, folder: str) -> DataFrame:
-    """Store one HTML document per report.
+    """Store one HTML document file per report, as
+    ``<folder>/manifest_id=<id>/<file name>``.
 
-    ``docs`` holds REPORT_KEY, file_name and html. Each document lands in its
-    own partition ``manifest_id=<id>/document=<stored name>/`` as a single
-    text file, so a rerun of a manifest replaces exactly its documents.
-    Returns the listing: REPORT_KEY, file_name, stored_name and the document's
-    size in bytes.
+    ``docs`` holds REPORT_KEY, file_name and html. Rerunning a manifest
+    rewrites its files in place and touches no other manifest. Returns the
+    listing: REPORT_KEY, file_name, stored_name and the size in bytes.
     """
-    rows = docs.select(*REPORT_KEY, "file_name", "html").withColumn("document", stored_name(F.col("file_name"))).checkpoint()
-    (
-        _dynamic(rows.select("manifest_id", "document", "html").repartition("manifest_id", "document"))
-        .partitionBy("manifest_id", "document")
-        .text(folder)
-    )
-    return rows.select(
+    files = docs.select(
         *REPORT_KEY,
         "file_name",
-        F.col("document").alias("stored_name"),
-        F.octet_length("html").cast("bigint").alias("n_bytes"),
+        stored_name(F.col("file_name")).alias("stored_name"),
+        F.concat(F.lit("manifest_id="), F.col("manifest_id").cast("string")).alias("directory"),
+        stored_name(F.col("file_name")).alias("name"),
+        F.col("html").alias("text"),
     )
+    return write_files(files, folder, [*REPORT_KEY, "file_name", "stored_name"], ["manifest_id"])
 
 
 def read_documents(spark, folder: str) -> DataFrame:
     """Stored documents: manifest_id, stored name and the document text."""
     return spark.read.text(folder, wholetext=True).select(
-        "manifest_id", F.col("document").alias("stored_name"), F.col("value").alias("html")
+        "manifest_id",
+        F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1).alias("stored_name"),
+        F.col("value").alias("html"),
     )
 
 
 def write_run_log(log: DataFrame, folder: str) -> DataFrame:
-    """Store run-log rows as JSON Lines, one partition per (batch_stamp,
-    manifest_id); returns the stored rows."""
+    """Store run-log rows as JSON Lines, one file per manifest under its batch
+    stamp: ``<folder>/batch_stamp=<stamp>/manifest_id=<id>.json``.
+
+    Rerunning a manifest replaces its file; other manifests with the same
+    stamp keep theirs. A manifest's log is one upload's worth of rows, so it is
+    gathered into one file. Returns the stored rows.
+    """
     rows = log.checkpoint()
-    _dynamic(rows).partitionBy("batch_stamp", "manifest_id").json(folder)
+    payload = [c for c in rows.columns if c != "batch_stamp"]
+    lines = rows.select("batch_stamp", "manifest_id", F.to_json(F.struct(*payload)).alias("line"))
+    files = lines.groupBy("batch_stamp", "manifest_id").agg(
+        F.concat(F.array_join(F.sort_array(F.collect_list("line")), "\n"), F.lit("\n")).alias("text")
+    )
+    write_files(
+        files.select(
+            "batch_stamp",
+            "manifest_id",
+            F.concat(F.lit("batch_stamp="), F.col("batch_stamp")).alias("directory"),
+            F.concat(F.lit("manifest_id="), F.col("manifest_id").cast("string"), F.lit(".json")).alias("name"),
+            "text",
+        ),
+        folder,
+        ["batch_stamp", "manifest_id"],
+        ["batch_stamp", "manifest_id"],
+    )
     return rows
 
 
+def read_run_log(spark, folder: str, schema) -> DataFrame:
+    """Stored run-log rows (``schema`` names the stored columns, batch_stamp last)."""
+    return spark.read.schema(schema).json(folder)
+
+
 def write_table(df: DataFrame, folder: str, partition_by: list[str] | None = None) -> None:
     """Store a Parquet table; with partition columns, only the partitions
     present in ``df`` are replaced."""

@@ -16,7 +16,7 @@ def files_under(folder):
     out = {}
     for root, _, names in os.walk(folder):
         for name in names:
-            if name.endswith(".txt"):
+            if name.endswith(".html"):
                 path = os.path.join(root, name)
                 out[os.path.relpath(path, folder)] = os.path.getmtime(path)
     return out
