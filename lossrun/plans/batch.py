@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lossrun.functions.text import abbreviate_keys, slugify
@@ -156,11 +156,26 @@ class ReportBatch:
 
     # ---- experience ---------------------------------------------------------
 
+    @cached_property
+    def year_range(self) -> Column:
+        """Years any experience request of the batch can use, as a predicate on
+        ``expyr``. Read from the small materialized request table, it reaches
+        the fact scan as literal bounds: row groups (or year partitions of a
+        materialized pre-summed table) outside the batch's years are skipped."""
+        bounds = self.valid.where("has_experience").agg(F.min("from_year"), F.max("thru_year")).first()
+        if bounds[0] is None:
+            return F.lit(False)
+        return F.col("expyr").between(F.lit(bounds[0]), F.lit(bounds[1]))
+
+    @cached_property
+    def experience_facts(self) -> DataFrame:
+        return self.sources.experience.where(self.year_range)
+
     @cached_property
     def presummed_experience(self) -> DataFrame:
         if self._presummed_experience is not None:
-            return self._presummed_experience
-        return ex.presum_experience(self.sources.experience)
+            return self._presummed_experience.where(self.year_range)
+        return ex.presum_experience(self.experience_facts)
 
     @cached_property
     def experience_members(self) -> DataFrame:
@@ -168,7 +183,7 @@ class ReportBatch:
 
     @cached_property
     def scoped_experience(self) -> DataFrame:
-        return ex.scoped_experience(self.experience_members, self.sources.experience)
+        return ex.scoped_experience(self.experience_members, self.experience_facts)
 
     @cached_property
     def experience_totals(self) -> DataFrame:
@@ -189,7 +204,7 @@ class ReportBatch:
     @cached_property
     def experience_by_group_date(self) -> DataFrame:
         return ex.experience_by_group_date(
-            self.experience_members, ex.presum_by_group_date(self.sources.experience)
+            self.experience_members, ex.presum_by_group_date(self.experience_facts)
         )
 
     # ---- utilization --------------------------------------------------------
