@@ -20,13 +20,13 @@ from lossrun.operators import requests as rq
 from lossrun.operators import utilization as ut
 from lossrun.plans import inline as inline_plan
 from lossrun.plans.batch import ReportBatch
-from lossrun.plans.run import rendered_reports, stamped_run_log
+from lossrun.plans.run import legacy_documents, rendered_reports, stamped_run_log
 from lossrun.plans.run import run_batch as run_batch_plan
 from lossrun.schemas import REPORT_KEY, REQUEST_KEY
 from lossrun.settings import DEFAULT_SETTINGS, ReportSettings
 from lossrun.sources import manifests as mf
 from lossrun.session import output_root, shared_dir, source_tag
-from lossrun.sinks.writers import write_documents, write_table
+from lossrun.sinks.writers import write_documents, write_files, write_table
 from lossrun.sinks.writers import write_run_log as store_run_log
 from lossrun.sources import inline as inline_src
 from lossrun.sources.tables import Sources, read_table, stage_sources
@@ -193,10 +193,13 @@ def experience_by_group_date(spark: SparkSession, source_dir: str, settings: Rep
 
 
 def legacy_experience_run(spark: SparkSession, source_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """The command-line job's rows: per request by description and date, and
-    per number when run separately, with the request title."""
+    """The command-line job: per request, experience by description and date,
+    and per number when run separately, with the request title; stores one
+    HTML document per request and returns the rows."""
     b = _batch(spark, source_dir, settings)
-    return ex.legacy_experience_run(b.experience_by_group_date, b.valid, b.sections, b.roster)
+    rows = ex.legacy_experience_run(b.experience_by_group_date, b.valid, b.sections, b.roster).checkpoint()
+    write_files(legacy_documents(rows), _out(spark, source_dir, settings, "legacy"), ["manifest_id", "set_id"], ["manifest_id"])
+    return rows
 
 
 def book_experience_by_uid(spark: SparkSession, source_dir: str) -> DataFrame:

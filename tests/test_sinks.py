@@ -80,3 +80,13 @@ def test_jobs_write_under_output_dir(spark, data_dir, tmp_path):
     listing = jobs.write_reports(spark, f"{data_dir}/sf0.001", settings)
     assert listing.count() > 0
     assert os.path.isdir(tmp_path / "out" / "reports")
+
+
+def test_legacy_job_stores_one_document_per_request(spark, data_dir, tmp_path):
+    settings = ReportSettings(output_dir=str(tmp_path / "out"))
+    rows = jobs.legacy_experience_run(spark, f"{data_dir}/sf0.001", settings)
+    requests = {(r["manifest_id"], r["set_id"]) for r in rows.collect()}
+    stored = []
+    for root, _, names in os.walk(tmp_path / "out" / "legacy"):
+        stored += [n for n in names if n.startswith("legacy-") and n.endswith(".html")]
+    assert len(stored) == len(requests) > 0
