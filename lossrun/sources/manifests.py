@@ -10,7 +10,7 @@ no ``batchdata`` array, is quarantined instead of failing the batch.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -83,13 +83,14 @@ def quarantine_manifests(manifests: DataFrame) -> DataFrame:
 def duplicate_manifests(manifests: DataFrame) -> DataFrame:
     """Manifests whose body repeats, byte for byte, an earlier (smaller id) one.
 
-    One shuffle on the body text; bodies compare exactly, so JSON that differs
-    only in spacing or escaping is a different body.
+    The first id per body is a grouped minimum, so copies of a body uploaded
+    many times collapse map-side before the shuffle; bodies compare exactly,
+    so JSON that differs only in spacing or escaping is a different body.
     """
-    first = F.min("manifest_id").over(Window.partitionBy("body"))
+    bodies = manifests.select("manifest_id", "body")
+    firsts = bodies.groupBy("body").agg(F.min("manifest_id").alias("first_manifest_id"))
     return (
-        manifests.select("manifest_id", "body")
-        .withColumn("first_manifest_id", first)
+        bodies.join(firsts, "body")
         .where(F.col("manifest_id") > F.col("first_manifest_id"))
         .select("manifest_id", "first_manifest_id")
     )

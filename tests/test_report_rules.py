@@ -271,3 +271,10 @@ def test_failed_request_has_no_scope_and_one_log_row(spark, tables):
     assert [(r["report_id"], r["status"], r["reason"], r["report_key"]) for r in log] == [
         (-1, "Failure", "Could not run REPORTSET", f"{N1}, {N2}")
     ]
+
+
+def test_duplicate_manifests_are_exact_copies(spark, tables):
+    body = batch({"grpnums": [N1]})
+    src = tables.write(manifests=[body, body, batch({"grpnums": [N1]}) | {"DSN": "x"}, body])
+    got = rows(jobs.duplicate_manifests(spark, src), "manifest_id", "first_manifest_id")
+    assert got == [(2, 1), (4, 1)]
