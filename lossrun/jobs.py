@@ -214,6 +214,11 @@ def consolidation_gap(spark: SparkSession, source_dir: str, settings: ReportSett
     return ex.consolidation_gap(b.experience_totals, b.valid, b.sections)
 
 
+def loss_ratio_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each customer's yearly loss ratio per line beside its previous year's."""
+    return ex.loss_ratio_trend(book_experience_by_uid(spark, source_dir))
+
+
 def loss_ratio_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quantiles of customer loss ratios per line and year across the book."""
     return qt.loss_ratio_quantiles(book_experience_by_uid(spark, source_dir))

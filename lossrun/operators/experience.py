@@ -283,3 +283,34 @@ def consolidation_gap(totals: DataFrame, valid: DataFrame, sections: DataFrame)
         "uid_claims",
         (F.col("consolidated_claims") - F.col("uid_claims")).cast(wide).alias("claims_gap"),
     )
+
+
+def loss_ratio_trend(book: DataFrame) -> DataFrame:
+    """Per customer and line code, each year's loss ratio beside the previous
+    experience year's, to flag accounts whose results are deteriorating.
+
+    ``book`` is the whole-book experience by customer; it is summed over
+    descriptions per (grpuid, lob, expyr). prior_expyr is the customer's
+    previous year with experience in that line (not necessarily adjacent);
+    ratio_change is NULL when either ratio is. The window is partitioned by
+    customer and line, so it holds at most one row per year.
+    """
+    per_year = (
+        book.groupBy("grpuid", "lob", "expyr")
+        .agg(
+            F.sum("earned_premium").cast(MONEY).alias("earned_premium"),
+            F.sum("incurred_claims").cast(MONEY).alias("incurred_claims"),
+        )
+        .withColumn("loss_ratio", ratio_of(F.col("earned_premium"), F.col("incurred_claims")))
+    )
+    prior = Window.partitionBy("grpuid", "lob").orderBy("expyr")
+    return per_year.select(
+        "grpuid",
+        "lob",
+        "expyr",
+        "earned_premium",
+        "incurred_claims",
+        "loss_ratio",
+        F.lag("expyr").over(prior).alias("prior_expyr"),
+        F.lag("loss_ratio").over(prior).alias("prior_loss_ratio"),
+    ).withColumn("ratio_change", F.col("loss_ratio") - F.col("prior_loss_ratio"))

@@ -272,6 +272,21 @@ BOOK_UTILIZATION_BY_UID = """SELECT grpuid, lob, lobdesc, label, CAST(sum(utiliz
               WHERE u.lob IS NOT NULL AND u.lobdesc IS NOT NULL AND u.benefitdescription IS NOT NULL
               GROUP BY x.grpuid, u.lob, u.lobdesc, u.benefitdescription))
   GROUP BY grpuid, lob, lobdesc, label"""
+LOSS_RATIO_TREND = """SELECT grpuid, lob, expyr, earned_premium, incurred_claims, loss_ratio,
+  lag(expyr) OVER w AS prior_expyr, lag(loss_ratio) OVER w AS prior_loss_ratio,
+  loss_ratio - lag(loss_ratio) OVER w AS ratio_change
+  FROM (SELECT grpuid, lob, expyr, CAST(sum(earned_premium) AS DECIMAL(28, 2)) AS earned_premium,
+          CAST(sum(incurred_claims) AS DECIMAL(28, 2)) AS incurred_claims,
+          CASE WHEN sum(earned_premium) <> 0
+               THEN CAST(sum(incurred_claims) AS DOUBLE) / CAST(sum(earned_premium) AS DOUBLE) END AS loss_ratio
+        FROM (SELECT x.grpuid, e.lob, e.lobdesc, e.expyr,
+                CAST(coalesce(sum(e.earnedprem), 0) AS DECIMAL(28, 2)) AS earned_premium,
+                CAST(coalesce(sum(e.incclaims), 0) AS DECIMAL(28, 2)) AS incurred_claims
+              FROM group_xref x JOIN experience e ON e.grpnum = x.grpnum
+              WHERE e.lob IS NOT NULL AND e.lobdesc IS NOT NULL AND e.expyr IS NOT NULL
+              GROUP BY x.grpuid, e.lob, e.lobdesc, e.expyr)
+        GROUP BY grpuid, lob, expyr)
+  WINDOW w AS (PARTITION BY grpuid, lob ORDER BY expyr)"""
 PRESUM_EXPERIENCE = """SELECT grpnum, lob, lobdesc, expyr,
   CAST(coalesce(sum(earnedprem), 0) AS DECIMAL(28, 2)) AS earned_premium,
   CAST(coalesce(sum(incclaims), 0) AS DECIMAL(28, 2)) AS incurred_claims, count(*) AS n_rows
@@ -347,6 +362,7 @@ QUERIES = {
     "book_experience_by_uid": BOOK_EXPERIENCE_BY_UID,
     "book_utilization_by_uid": BOOK_UTILIZATION_BY_UID,
     "presum_experience": PRESUM_EXPERIENCE,
+    "loss_ratio_trend": LOSS_RATIO_TREND,
     "presum_utilization": PRESUM_UTILIZATION,
     "stream_experience_totals": PRESUM_EXPERIENCE,
     "stream_latest_runs": STREAM_LATEST_RUNS,
