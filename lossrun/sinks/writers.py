@@ -88,7 +88,7 @@ def write_documents(docs: DataFrame, folder: str) -> DataFrame:
         stored_name(F.col("file_name")).alias("name"),
         F.col("html").alias("text"),
     )
-    return write_files(files, folder, [*REPORT_KEY, "file_name", "stored_name"], ["manifest_id"])
+    return write_files(files, folder, [*REPORT_KEY, "file_name", "stored_name"], ["manifest_id", "stored_name"])
 
 
 def read_documents(spark, folder: str) -> DataFrame:
@@ -100,31 +100,42 @@ def read_documents(spark, folder: str) -> DataFrame:
     )
 
 
+# Requests per run-log file: a manifest's log is split into files of at most
+# this many requests, so even a very large upload is never one group.
+REQUESTS_PER_LOG_FILE = 1000
+
+
 def write_run_log(log: DataFrame, folder: str) -> DataFrame:
-    """Store run-log rows as JSON Lines, one file per manifest under its batch
-    stamp: ``<folder>/batch_stamp=<stamp>/manifest_id=<id>.json``.
+    """Store run-log rows as JSON Lines under their batch stamp:
+    ``<folder>/batch_stamp=<stamp>/manifest_id=<id>.part-<k>.json``, part k
+    holding requests k*1000 to k*1000+999 of the manifest.
 
-    Rerunning a manifest replaces its file; other manifests with the same
-    stamp keep theirs. A manifest's log is one upload's worth of rows, so it is
-    gathered into one file. Returns the stored rows.
+    Rerunning a manifest rewrites its files; other manifests with the same
+    stamp keep theirs. Returns the stored rows.
     """
     rows = log.checkpoint()
     payload = [c for c in rows.columns if c != "batch_stamp"]
-    lines = rows.select("batch_stamp", "manifest_id", F.to_json(F.struct(*payload)).alias("line"))
-    files = lines.groupBy("batch_stamp", "manifest_id").agg(
+    part = F.floor(F.col("set_id") / REQUESTS_PER_LOG_FILE).cast("int")
+    lines = rows.select(
+        "batch_stamp", "manifest_id", part.alias("part"), F.to_json(F.struct(*payload)).alias("line")
+    )
+    files = lines.groupBy("batch_stamp", "manifest_id", "part").agg(
         F.concat(F.array_join(F.sort_array(F.collect_list("line")), "\n"), F.lit("\n")).alias("text")
     )
     write_files(
         files.select(
             "batch_stamp",
             "manifest_id",
+            "part",
             F.concat(F.lit("batch_stamp="), F.col("batch_stamp")).alias("directory"),
-            F.concat(F.lit("manifest_id="), F.col("manifest_id").cast("string"), F.lit(".json")).alias("name"),
+            F.concat(
+                F.lit("manifest_id="), F.col("manifest_id").cast("string"), F.lit(".part-"), F.col("part").cast("string"), F.lit(".json")
+            ).alias("name"),
             "text",
         ),
         folder,
-        ["batch_stamp", "manifest_id"],
-        ["batch_stamp", "manifest_id"],
+        ["batch_stamp", "manifest_id", "part"],
+        ["batch_stamp", "manifest_id", "part"],
     )
     return rows
 
