@@ -19,7 +19,7 @@ from lossrun.llm.mixing import mix_sources
 from lossrun.llm.near_duplicates import group_near_duplicates
 from lossrun.llm.quality import ACCEPTED, score_quality, train_quality
 from lossrun.llm.storage import read_table
-from lossrun.llm.tokens import decode_tokens, encode_texts
+from lossrun.llm.tokens import encode_texts
 from lossrun.session import shared_dir
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -52,7 +52,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> Data
 
 def encoded_corpus(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Token ids of every document, and whether decoding them gives the text."""
-    encoded = decode_tokens(encode_texts(docs.select("doc_id", "source", "text"), "text", "tokens"), "tokens", "decoded")
+    encoded = encode_texts(docs.select("doc_id", "source", "text"), "text", "tokens", "decoded")
     return encoded.select(
         "doc_id",
         "source",

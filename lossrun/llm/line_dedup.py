@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lossrun.llm.storage import saved
+from lossrun.llm.storage import in_small_batches, saved
 
 PASSAGE_WORDS = 50
 
@@ -113,7 +113,7 @@ def remove_repeated_passages(docs: DataFrame, least: int = PASSAGE_WORDS) -> Dat
             yield pd.DataFrame({"doc_id": batch["doc_id"].to_numpy()[kept]} | parts)
 
     texts = docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull()).select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    signed = saved(texts.mapInPandas(sign, "doc_id long, lines array<long>, words array<int>, runs array<long>"))
+    signed = saved(in_small_batches(texts).mapInPandas(sign, "doc_id long, lines array<long>, words array<int>, runs array<long>"))
     runs = signed.select("doc_id", F.explode("runs").alias("run"))
     owners = runs.groupBy("run").agg(F.min("doc_id").alias("earlier"), F.max("doc_id").alias("last")).where("earlier < last")
     pairs = runs.join(owners.drop("last"), "run").where("earlier < doc_id").select("doc_id", "earlier").distinct()

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lossrun.llm.components import smallest_reachable
-from lossrun.llm.storage import saved
+from lossrun.llm.storage import in_small_batches, saved
 
 SHINGLE_WORDS = 3
 MOST_BITS = 2
@@ -144,7 +144,7 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, m
             yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "fingerprint": values.view(np.int64)})
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    marked = saved(texts.mapInPandas(fingerprints, "doc_id long, fingerprint long"))
+    marked = saved(in_small_batches(texts).mapInPandas(fingerprints, "doc_id long, fingerprint long"))
     nodes = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("id"))
     dealt = nodes.where("id is not null").select(shards(most_bits).alias("shard"), "fingerprint", "id")
     dealt = dealt.repartition("shard").sortWithinPartitions("shard")

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lossrun.llm.page_layouts import END, OTHER, PAGES, Layouts
+from lossrun.llm.storage import in_small_batches
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN = frozenset("head title script style noscript template iframe object svg math textarea select".split())
@@ -256,7 +257,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         for batch in batches:
             yield pd.Series([main_text(html, shared.value) for html in batch], dtype=object)
 
-    return pages.select("page_id", "url", extract(F.coalesce("html", F.lit(""))).alias("text"))
+    return in_small_batches(pages).select("page_id", "url", extract(F.coalesce("html", F.lit(""))).alias("text"))
 
 
 def page_text_report(pages: DataFrame) -> DataFrame:

@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lossrun.llm.storage import in_small_batches
+
 TRAINING_ROWS = 4000  # labelled documents a model is fitted on, chosen by hash
 WORD_BUCKETS = 1 << 16
 FACTORS = 8
@@ -140,7 +142,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS)
                 {"doc_id": batch["doc_id"], "quality": batch["quality"], "numbers": [n for n, _ in found], "values": [v for _, v in found]}
             )
 
-    rows_of = texts.mapInPandas(describe, "doc_id long, quality int, numbers array<int>, values array<float>").toPandas()
+    rows_of = in_small_batches(texts).mapInPandas(describe, "doc_id long, quality int, numbers array<int>, values array<float>").toPandas()
     rows_of = rows_of.sort_values("doc_id", kind="stable")
     model = FactorisationMachine.blank()
     pairs = [(np.asarray(n, np.int32), np.asarray(v, np.float32)) for n, v in zip(rows_of["numbers"], rows_of["values"])]
@@ -159,7 +161,7 @@ def score_quality(docs: DataFrame, model: FactorisationMachine) -> DataFrame:
         for batch in batches:
             yield pd.Series([shared.value.score(*inputs.of(text)) for text in batch], dtype="float64")
 
-    return docs.withColumn("score", score(F.coalesce("text", F.lit(""))))
+    return in_small_batches(docs).withColumn("score", score(F.coalesce("text", F.lit(""))))
 
 
 def quality_report(docs: DataFrame, labels: DataFrame) -> DataFrame:

@@ -16,3 +16,16 @@ def saved(df: DataFrame) -> DataFrame:
     that a lost executor costs no recomputation of what led to it."""
     shared_dir(df.sparkSession)
     return df.checkpoint()
+
+
+TEXT_BATCH = 500
+BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def in_small_batches(df: DataFrame) -> DataFrame:
+    """``df``, whose texts are about to pass through Python: lowers the session's
+    number of rows a batch to TEXT_BATCH, so that long texts fit in a worker."""
+    spark = df.sparkSession
+    if not 0 < int(spark.conf.get(BATCH_SETTING)) <= TEXT_BATCH:
+        spark.conf.set(BATCH_SETTING, str(TEXT_BATCH))
+    return df

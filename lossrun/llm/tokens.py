@@ -14,16 +14,19 @@ from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 
+import numpy as np
 import pandas as pd
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lossrun.llm.storage import in_small_batches
+
 # How byte-level BPE splits a text into words.
 WORD = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 VOCABULARY = "byte_bpe_50k.json"
-KNOWN_WORDS = 300_000  # encoded words a Python worker remembers before it starts afresh
-PORTION_CHARS = 1_000_000  # texts whose new words are encoded together
+KNOWN_WORDS = 150_000  # encoded words a Python worker remembers before it starts afresh
+PORTION_CHARS = 300_000  # texts whose new words are encoded together
 
 
 def byte_letters() -> dict[str, int]:
@@ -154,17 +157,25 @@ def read_vocabulary(path: str | None = None) -> str:
         return file.read()
 
 
-def encode_texts(df: DataFrame, text: str, tokens: str, vocabulary: str | None = None) -> DataFrame:
+def encode_texts(df: DataFrame, text: str, tokens: str, decoded: str | None = None, vocabulary: str | None = None) -> DataFrame:
     """``df`` with array ``tokens``: the token ids of column ``text``; a null or
-    empty text has none. ``vocabulary`` is the path of a tokenizer file."""
+    empty text has none. With ``decoded``, also a column of that name: the text
+    that the ids give back. ``vocabulary`` is the path of a tokenizer file."""
     shared = df.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary))
 
-    @F.pandas_udf("array<int>")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("tokens array<int>, decoded string")
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.Series([ids for texts in portions(batch) for ids in codec(shared.value).encode(texts)], dtype=object)
+            coder = codec(shared.value)
+            rows = [
+                (np.array(ids, np.int32), coder.decode(ids) if decoded else None)
+                for texts in portions(batch)
+                for ids in coder.encode(texts)
+            ]
+            yield pd.DataFrame({"tokens": pd.Series([t for t, _ in rows], dtype=object), "decoded": pd.Series([d for _, d in rows], dtype=object)})
 
-    return df.withColumn(tokens, encode(F.coalesce(text, F.lit(""))))
+    coded = in_small_batches(df).withColumn("_coded", encode(F.coalesce(text, F.lit("")))).withColumn(tokens, F.col("_coded.tokens"))
+    return (coded.withColumn(decoded, F.col("_coded.decoded")) if decoded else coded).drop("_coded")
 
 
 def decode_tokens(df: DataFrame, tokens: str, text: str, vocabulary: str | None = None) -> DataFrame:
@@ -177,13 +188,12 @@ def decode_tokens(df: DataFrame, tokens: str, text: str, vocabulary: str | None
         for batch in batches:
             yield pd.Series([codec(shared.value).decode(ids.tolist()) for ids in batch], dtype=object)
 
-    return df.withColumn(text, decode(F.coalesce(tokens, F.array().cast("array<int>"))))
+    return in_small_batches(df).withColumn(text, decode(F.coalesce(tokens, F.array().cast("array<int>"))))
 
 
 def token_report(docs: DataFrame) -> DataFrame:
     """Token counts and checksums of the ids and of the decoded text."""
-    encoded = decode_tokens(encode_texts(docs.select("doc_id", "text"), "text", "tokens"), "tokens", "decoded")
-    return encoded.select(
+    return encode_texts(docs.select("doc_id", "text"), "text", "tokens", "decoded").select(
         "doc_id",
         F.size("tokens").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("tokens").cast("array<string>"), ","), 256).alias("ids_sha256"),

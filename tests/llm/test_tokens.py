@@ -24,10 +24,10 @@ def test_equals_the_tokenizers_library_and_decodes(spark):
     texts = TEXTS + ["".join(random.choices(letters, k=random.randint(1, 300))) for _ in range(300)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     known = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
-    for row in decode_tokens(encode_texts(docs, "text", "tokens"), "tokens", "back").collect():
+    for row in decode_tokens(encode_texts(docs, "text", "tokens", "decoded"), "tokens", "back").collect():
         ids = known.encode(texts[row.doc_id] or "", add_special_tokens=False).ids
         assert row.tokens == ids, repr(texts[row.doc_id])[:80]
-        assert row.back == known.decode(ids, skip_special_tokens=False) == (texts[row.doc_id] or "")
+        assert row.back == row.decoded == known.decode(ids, skip_special_tokens=False) == (texts[row.doc_id] or "")
 
 
 def test_odd_ids_and_no_rows(spark):
