@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lossrun.operators import audits
+from lossrun.operators import book as bk
 from lossrun.operators import experience as ex
 from lossrun.operators import identity as ident
 from lossrun.operators import quantiles as qt
@@ -26,7 +27,7 @@ from lossrun.schemas import REPORT_KEY, REQUEST_KEY
 from lossrun.settings import DEFAULT_SETTINGS, ReportSettings
 from lossrun.sources import manifests as mf
 from lossrun.session import output_root, shared_dir, source_tag
-from lossrun.sinks.writers import write_documents, write_files, write_table
+from lossrun.sinks.writers import write_documents, write_files, write_whole_table
 from lossrun.sinks.writers import write_run_log as store_run_log
 from lossrun.sources import inline as inline_src
 from lossrun.sources.tables import Sources, read_table, stage_sources
@@ -43,13 +44,18 @@ def _batch(spark: SparkSession, source_dir: str, settings: ReportSettings) -> Re
 
 
 def read_requests(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every request of every readable manifest, fields as given."""
+    """Every request of every readable manifest, fields as given; the other
+    manifests go to the quarantine table."""
+    quarantine_manifests(spark, source_dir)
     return mf.read_requests(read_table(spark, source_dir, "manifests"))
 
 
 def quarantine_manifests(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Manifests whose body cannot be read as a batch."""
-    return mf.quarantine_manifests(read_table(spark, source_dir, "manifests"))
+    """Store the manifests whose body cannot be read as a batch in a table of
+    their own, in place of the former one, and return it."""
+    folder = _out(spark, source_dir, DEFAULT_SETTINGS, "quarantine")
+    write_whole_table(mf.quarantine_manifests(read_table(spark, source_dir, "manifests")), folder)
+    return spark.read.parquet(folder)
 
 
 def duplicate_manifests(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -197,8 +203,10 @@ def legacy_experience_run(spark: SparkSession, source_dir: str, settings: Report
     and per number when run separately, with the request title; stores one
     HTML document per request and returns the rows."""
     b = _batch(spark, source_dir, settings)
-    rows = ex.legacy_experience_run(b.experience_by_group_date, b.valid, b.sections, b.roster).checkpoint()
-    write_files(legacy_documents(rows), _out(spark, source_dir, settings, "legacy"), ["manifest_id", "set_id"], ["manifest_id"])
+    titles = ex.legacy_titles(b.valid, b.roster)
+    rows = ex.legacy_experience_run(b.experience_by_group_date, titles).checkpoint()
+    documents = legacy_documents(rows, titles)
+    write_files(documents, _out(spark, source_dir, settings, "legacy"), REQUEST_KEY, REQUEST_KEY)
     return rows
 
 
@@ -219,6 +227,17 @@ def loss_ratio_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     return ex.loss_ratio_trend(book_experience_by_uid(spark, source_dir))
 
 
+def credible_loss_ratio(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each customer's loss ratio per line, weighed against the whole book's."""
+    return bk.credible_loss_ratio(book_experience_by_uid(spark, source_dir))
+
+
+def book_tie_out(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The whole-book figures tied back to the source postings."""
+    xref, experience = (read_table(spark, source_dir, t) for t in ("group_xref", "experience"))
+    return bk.book_tie_out(xref, experience, book_experience_by_uid(spark, source_dir))
+
+
 def loss_ratio_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quantiles of customer loss ratios per line and year across the book."""
     return qt.loss_ratio_quantiles(book_experience_by_uid(spark, source_dir))
@@ -333,6 +352,11 @@ def run_log_view(spark: SparkSession, source_dir: str, settings: ReportSettings
     return _batch(spark, source_dir, settings).run_log_view
 
 
+def report_history(spark: SparkSession, source_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Per group number, every stored report that covered it."""
+    return _batch(spark, source_dir, settings).history
+
+
 def report_name(spark: SparkSession, source_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Stored name, file name and link of every successful report."""
     return _batch(spark, source_dir, settings).report_names.select(*REPORT_KEY, "report_name", "file_name", "report_link")
@@ -371,6 +395,14 @@ def write_run_log(spark: SparkSession, source_dir: str, settings: ReportSettings
     return store_run_log(stamped_run_log(_batch(spark, source_dir, settings)), folder)
 
 
+def update_utilization_log(spark: SparkSession, source_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Store the utilization log with this source's new runs added and old lists
+    split, as a table of its own; returns the table."""
+    folder = _out(spark, source_dir, settings, "utilization_log")
+    write_whole_table(_batch(spark, source_dir, settings).updated_log, folder)
+    return spark.read.parquet(folder)
+
+
 def run_batch(spark: SparkSession, source_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Main job: all manifests -> stored documents, quarantine and run log."""
     folder = _out(spark, source_dir, settings, "batch")
@@ -394,14 +426,14 @@ def conform_sources(spark: SparkSession, source_dir: str, settings: ReportSettin
 def presum_experience(spark: SparkSession, source_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Materialize experience totals per number, line and year, partitioned by year."""
     folder = _out(spark, source_dir, settings, "presum_experience")
-    write_table(ex.presum_experience(read_table(spark, source_dir, "experience")), folder, ["expyr"])
+    write_whole_table(ex.presum_experience(read_table(spark, source_dir, "experience")), folder, ["expyr"])
     return spark.read.parquet(folder).select("grpnum", "lob", "lobdesc", "expyr", "earned_premium", "incurred_claims", "n_rows")
 
 
 def presum_utilization(spark: SparkSession, source_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Materialize usage totals per number, line and benefit."""
     folder = _out(spark, source_dir, settings, "presum_utilization")
-    write_table(ut.presum_utilization(read_table(spark, source_dir, "utilization")), folder)
+    write_whole_table(ut.presum_utilization(read_table(spark, source_dir, "utilization")), folder)
     return spark.read.parquet(folder)
 
 
@@ -443,7 +475,7 @@ def inline_roster(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def inline_experience_series(spark: SparkSession, source_dir: str) -> DataFrame:
     """Experience of each inline document, formatted and ordered."""
-    return inline_plan.inline_experience_series(_docs(spark, source_dir))
+    return inline_plan.inline_experience_series(_docs(spark, source_dir)).drop("lobdesc")
 
 
 def inline_utilization_ranking(spark: SparkSession, source_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:

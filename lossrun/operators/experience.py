@@ -43,14 +43,10 @@ def presum_experience(experience: DataFrame) -> DataFrame:
     )
 
 
-def experience_members(members: DataFrame, window: DataFrame, sections: DataFrame) -> DataFrame:
+def experience_members(members: DataFrame, valid: DataFrame) -> DataFrame:
     """Member rows of reports whose request has an experience section, with
     the request's year range."""
-    years = (
-        window.select(*REQUEST_KEY, "from_year", "thru_year")
-        .join(sections.where("has_experience").select(*REQUEST_KEY), REQUEST_KEY, "left_semi")
-    )
-    return members.join(years, REQUEST_KEY)
+    return members.join(valid.where("has_experience").select(*REQUEST_KEY, "from_year", "thru_year"), REQUEST_KEY)
 
 
 def _in_years(df: DataFrame) -> DataFrame:
@@ -208,25 +204,21 @@ def experience_by_group_date(exp_members: DataFrame, by_date: DataFrame) -> Data
     )
 
 
-def legacy_experience_run(by_group_date: DataFrame, valid: DataFrame, sections: DataFrame, roster: DataFrame) -> DataFrame:
-    """The command-line job's output: per request, experience by description
-    and incurred date (grpnum NULL), plus the per-number rows when the request
-    runs separately, each row carrying the request's title.
+def legacy_titles(valid: DataFrame, roster: DataFrame) -> DataFrame:
+    """Requests with an experience section, with run_separate and their title.
 
     Title: the given one; else, for a one-number list, the smallest cleaned
     roster name whose primary number is that number ('Unknown Group' if none);
     else 'Multiple Groups'.
     """
-    reqs = valid.join(sections.where("has_experience").select(*REQUEST_KEY), REQUEST_KEY, "left_semi").select(
-        *REQUEST_KEY, "grpnums", "title", "run_separate"
-    )
+    reqs = valid.where("has_experience").select(*REQUEST_KEY, "grpnums", "title", "run_separate")
     single = reqs.where(F.size("grpnums") == 1).select(*REQUEST_KEY, F.element_at("grpnums", 1).alias("prmgrpnum"))
     single_names = (
         single.join(roster.select(*REQUEST_KEY, "prmgrpnum", "prmgrpname"), [*REQUEST_KEY, "prmgrpnum"])
         .groupBy(*REQUEST_KEY)
         .agg(F.min("prmgrpname").alias("single_name"))
     )
-    titled = reqs.join(single_names, REQUEST_KEY, "left").select(
+    return reqs.join(single_names, REQUEST_KEY, "left").select(
         *REQUEST_KEY,
         "run_separate",
         F.coalesce(
@@ -236,7 +228,13 @@ def legacy_experience_run(by_group_date: DataFrame, valid: DataFrame, sections:
             ),
         ).alias("title"),
     )
-    facts = by_group_date.join(titled, REQUEST_KEY)
+
+
+def legacy_experience_run(by_group_date: DataFrame, titles: DataFrame) -> DataFrame:
+    """The command-line job's output: per request, experience by description
+    and incurred date (grpnum NULL), plus the per-number rows when the request
+    runs separately, each row carrying the request's title."""
+    facts = by_group_date.join(titles, REQUEST_KEY)
     overall = facts.groupBy(*REQUEST_KEY, "lobdesc", "incurred_date").agg(
         F.sum("earned_premium").cast(MONEY).alias("earned_premium"),
         F.sum("incurred_claims").cast(MONEY).alias("incurred_claims"),

@@ -31,6 +31,13 @@ def resolve_uids(groups: DataFrame, xref: DataFrame, systems: Sequence[str] | No
     return groups.join(rows, "grpnum").select(*REQUEST_KEY, "grpuid").distinct()
 
 
+def resolve_customers(groups: DataFrame, xref: DataFrame, roster_systems: Sequence[str]) -> DataFrame:
+    """Customers behind each request's numbers, and whether a roster system is
+    among the systems that name them: (manifest_id, set_id, grpuid, on_roster)."""
+    named = groups.join(xref.select("system", "grpnum", "grpuid"), "grpnum")
+    return named.groupBy(*REQUEST_KEY, "grpuid").agg(F.max(F.coalesce(F.col("system").isin(*roster_systems), F.lit(False))).alias("on_roster"))
+
+
 def primary_records(xref: DataFrame) -> DataFrame:
     """Rows that are their customer's primary record."""
     return xref.where((F.col("grpnum") == F.col("prmgrpnum")) & (F.col("system") == F.col("prmsystem")))

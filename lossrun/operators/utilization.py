@@ -119,7 +119,7 @@ def recent_runs(util_groups: DataFrame, log: DataFrame, cutoff: dt.datetime) ->
     The time filter compares the bare column with a literal, so it is pushed
     into the Parquet scan.
     """
-    recent = log.where(F.col("runts") >= F.lit(cutoff).cast("timestamp_ntz"))
+    recent = log.where(F.col("runts") >= F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz"))
     return util_groups.join(recent, util_groups["grpnum"] == recent["grplist"]).select(
         *REQUEST_KEY, "grplist", "runts", "username"
     )
@@ -150,7 +150,7 @@ def latest_run_warning(util_groups: DataFrame, log: DataFrame, cutoff: dt.dateti
     the requested numbers; each request keeps at most one row per requested
     number, so the final pick is over a bounded partition.
     """
-    recent = log.where(F.col("runts") >= F.lit(cutoff).cast("timestamp_ntz"))
+    recent = log.where(F.col("runts") >= F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz"))
     latest = latest_per_list(recent).drop("n_runs")
     pairs = util_groups.join(latest, util_groups["grpnum"] == latest["grplist"]).select(
         *REQUEST_KEY, "runts", "username"
@@ -173,6 +173,15 @@ def latest_run_warning(util_groups: DataFrame, log: DataFrame, cutoff: dt.dateti
     )
 
 
+def single_numbers(log: DataFrame) -> DataFrame:
+    """Log rows with one group number each: lists are split at commas, parts
+    trimmed, and short digit-only numbers padded to ten characters."""
+    part = F.trim("part")
+    number = F.when(part.rlike(r"^[0-9]{1,9}\z"), F.lpad(part, 10, "0")).otherwise(part)
+    parts = log.select(F.explode(F.split("grplist", ",")).alias("part"), "runts", "username")
+    return parts.where(part != "").select(number.alias("grplist"), "runts", "username")
+
+
 def book_utilization_totals(xref: DataFrame, presummed: DataFrame) -> DataFrame:
     """Every customer's usage by line, description and benefit, all time."""
     joined = xref.select("grpuid", "grpnum").join(presummed, "grpnum")

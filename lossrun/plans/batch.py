@@ -34,6 +34,10 @@ from lossrun.sources.tables import Sources, read_table
 SUCCESS = "Success"
 FAILURE = "Failure"
 
+# Up to this many group numbers (about 20 bytes each) are sent to every executor
+# to filter the facts there.
+MOST_SENT_NUMBERS = 500_000
+
 RUN_LOG_COLUMNS = [
     "manifest_id",
     "set_id",
@@ -122,21 +126,28 @@ class ReportBatch:
 
     # ---- identity -----------------------------------------------------------
 
+    @cached_property
+    def customers(self) -> DataFrame:
+        """Customers of every request, and whether a roster system names them.
+        Stored, like the roster, scope and titles that follow from it: they are
+        small, and every output starts from them."""
+        return self._materialize(ident.resolve_customers(self.groups, self.sources.group_xref, self.settings.roster_systems))
+
     @cached_property
     def uids(self) -> DataFrame:
-        return ident.resolve_uids(self.groups, self.sources.group_xref)
+        return self.customers.select(*REQUEST_KEY, "grpuid")
 
     @cached_property
     def roster_uids(self) -> DataFrame:
-        return ident.resolve_uids(self.groups, self.sources.group_xref, self.settings.roster_systems)
+        return self.customers.where("on_roster").select(*REQUEST_KEY, "grpuid")
 
     @cached_property
     def roster(self) -> DataFrame:
-        return ident.primary_roster(self.roster_uids, self.sources.group_xref)
+        return self._materialize(ident.primary_roster(self.roster_uids, self.sources.group_xref))
 
     @cached_property
     def scope(self) -> DataFrame:
-        return ident.report_scope(self.valid, self.uids, self.roster)
+        return self._materialize(ident.report_scope(self.valid, self.uids, self.roster))
 
     @cached_property
     def members(self) -> DataFrame:
@@ -144,7 +155,19 @@ class ReportBatch:
 
     @cached_property
     def titles(self) -> DataFrame:
-        return ident.resolve_title(self.validated, self.scope, self.roster)
+        return self._materialize(ident.resolve_title(self.validated, self.scope, self.roster))
+
+    @cached_property
+    def member_numbers(self) -> DataFrame | None:
+        """Group numbers that any report of the batch covers; None if there are
+        too many to send to every executor."""
+        numbers = self._materialize(self.members.select("grpnum").distinct())
+        return F.broadcast(numbers) if numbers.count() <= MOST_SENT_NUMBERS else None
+
+    def _of_members(self, facts: DataFrame) -> DataFrame:
+        """Facts of the batch's numbers, before they are summed. With too many
+        numbers the facts stay whole: summing first then moves less."""
+        return facts if self.member_numbers is None else facts.join(self.member_numbers, "grpnum", "left_semi")
 
     @cached_property
     def reports(self) -> DataFrame:
@@ -175,11 +198,11 @@ class ReportBatch:
     def presummed_experience(self) -> DataFrame:
         if self._presummed_experience is not None:
             return self._presummed_experience.where(self.year_range)
-        return ex.presum_experience(self.experience_facts)
+        return ex.presum_experience(self._of_members(self.experience_facts))
 
     @cached_property
     def experience_members(self) -> DataFrame:
-        return ex.experience_members(self.members, self.valid, self.sections)
+        return ex.experience_members(self.members, self.valid)
 
     @cached_property
     def scoped_experience(self) -> DataFrame:
@@ -204,7 +227,7 @@ class ReportBatch:
     @cached_property
     def experience_by_group_date(self) -> DataFrame:
         return ex.experience_by_group_date(
-            self.experience_members, ex.presum_by_group_date(self.experience_facts)
+            self.experience_members, ex.presum_by_group_date(self._of_members(self.experience_facts))
         )
 
     # ---- utilization --------------------------------------------------------
@@ -213,7 +236,7 @@ class ReportBatch:
     def presummed_utilization(self) -> DataFrame:
         if self._presummed_utilization is not None:
             return self._presummed_utilization
-        return ut.presum_utilization(self.sources.utilization)
+        return ut.presum_utilization(self._of_members(self.sources.utilization))
 
     @cached_property
     def utilization_members(self) -> DataFrame:
@@ -303,7 +326,7 @@ class ReportBatch:
     def run_log(self) -> DataFrame:
         """One outcome row per report of a valid request (Success) and per
         failed request (Failure)."""
-        keys = self.requests.select(
+        keys = self.checked.select(
             *REQUEST_KEY, F.coalesce(abbreviate_keys("grpnums"), F.lit("")).alias("list_key")
         )
         log_id = F.concat_ws("-", (F.col("set_id") + 1).cast("string"), (F.col("report_id") + 1).cast("string"))
@@ -356,6 +379,39 @@ class ReportBatch:
             F.coalesce(F.col("warning"), F.lit("")).alias("warnings_text"),
         )
 
+    @cached_property
+    def history(self) -> DataFrame:
+        """Every stored report of every group number it covered."""
+        covered = self.members.select(*REPORT_KEY, "grpnum").distinct()
+        uploads = self.manifests.select("manifest_id", "received_at", "uploaded_by")
+        return (
+            covered.join(self.titles, REPORT_KEY)
+            .join(self.report_names.select(*REPORT_KEY, "report_link"), REPORT_KEY)
+            .join(self.valid.select(*REQUEST_KEY, "report_type", "from_date", "thru_date"), REQUEST_KEY)
+            .join(uploads, "manifest_id")
+            .join(self.groups.withColumn("requested", F.lit(True)), [*REQUEST_KEY, "grpnum"], "left")
+            .select(
+                "grpnum",
+                *REPORT_KEY,
+                "received_at",
+                "uploaded_by",
+                "report_type",
+                "from_date",
+                "thru_date",
+                "title",
+                "report_link",
+                F.coalesce("requested", F.lit(False)).alias("requested"),
+            )
+        )
+
+    @cached_property
+    def updated_log(self) -> DataFrame:
+        """The utilization log with one number per row, and this batch's
+        utilization runs added; every run of a number once."""
+        uploads = self.manifests.select("manifest_id", F.col("received_at").alias("runts"), F.col("uploaded_by").alias("username"))
+        new = self.utilization_groups.join(uploads, "manifest_id").select(F.col("grpnum").alias("grplist"), "runts", "username")
+        return ut.single_numbers(self.sources.utilization_log).union(new).distinct()
+
     @cached_property
     def assembled(self) -> DataFrame:
         """One document row per successful report: header, roster and the

@@ -67,14 +67,24 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as a full URI on the file system Spark would use for it."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.makeQualified(hadoop_path).toString().rstrip("/")
+
+
 def output_root(spark: SparkSession, output_dir: str | None) -> str:
-    """Root folder of written outputs: the given one, else under the shared folder."""
+    """Root folder of written outputs, the same in every session: the given one,
+    else a folder under the configured ``spark.checkpoint.dir``."""
     if output_dir:
-        return output_dir.rstrip("/")
-    return shared_dir(spark) + "/lossrun-output"
+        return qualified(spark, output_dir)
+    session_folder = shared_dir(spark)
+    return qualified(spark, spark.conf.get("spark.checkpoint.dir", None) or session_folder) + "/lossrun-output"
 
 
 def source_tag(source_dir: str) -> str:
     """A short stable name for a source folder, to keep outputs of different
     sources apart."""
-    return hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
+    place = source_dir.rstrip("/") if "://" in source_dir else os.path.abspath(source_dir)
+    return hashlib.sha1(place.encode()).hexdigest()[:12]

@@ -2,27 +2,41 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import datetime as dt
+import re
+import uuid
+
+import pandas as pd
+from pyarrow import fs as pafs
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lossrun.schemas import REPORT_KEY
+from lossrun.session import qualified
 
 
 def _dynamic(df: DataFrame):
     return df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
 
 
-# File systems cap a path component at 255 bytes; report names built from long
-# titles can exceed that, so those are stored under a shortened name that
-# keeps a digest of the full name (unique within a manifest).
-MAX_STORED_NAME = 200
+def new_run() -> str:
+    """A name for one run of a writer; later runs sort after earlier ones."""
+    return f"{dt.datetime.now(dt.UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:6]}"
+
 
+def stored_path(file_name: Column) -> Column:
+    """Path of a document under its manifest: its name, a slash after every 200
+    characters, as file systems limit the length of one part. Removing the
+    slashes gives the name back. No part starts with '.' or '_', which would
+    hide it from Spark."""
+    return F.regexp_replace(file_name, r"(.{200}[._]{0,50})(?=[^._])", "$1/")
 
-def stored_name(file_name: Column) -> Column:
-    """Path-safe stored name of a document file."""
-    short = F.concat(F.substring(file_name, 1, 150), F.lit("-"), F.substring(F.sha2(file_name, 256), 1, 16), F.lit(".html"))
-    return F.when(F.octet_length(file_name) <= MAX_STORED_NAME, file_name).otherwise(short)
+
+def latest_runs(rows: DataFrame) -> DataFrame:
+    """Rows of each manifest's latest run only."""
+    latest = rows.groupBy("manifest_id").agg(F.max("run").alias("run"))
+    return rows.join(latest, ["manifest_id", "run"], "left_semi")
 
 
 def _file_writer(folder: str, keep: list[str]):
@@ -35,17 +49,12 @@ def _file_writer(folder: str, keep: list[str]):
     """
 
     def write(batches):
-        import uuid
-
-        import pandas as pd
-        from pyarrow import fs as pafs
-
-        filesystem, root = pafs.FileSystem.from_uri(folder)
+        filesystem, root = pafs.FileSystem.from_uri(re.sub("^s3a:", "s3:", re.sub("^file:/+", "file:///", folder)))
         made: set[str] = set()
         for pdf in batches:
             sizes = []
             for sub, name, text in zip(pdf["directory"], pdf["name"], pdf["text"]):
-                directory = f"{root}/{sub}"
+                directory, _, name = f"{root}/{sub}/{name}".rpartition("/")
                 if directory not in made:
                     filesystem.create_dir(directory, recursive=True)
                     made.add(directory)
@@ -69,35 +78,42 @@ def write_files(files: DataFrame, folder: str, keep: list[str], spread_by: list[
     once (checkpointed)."""
     schema = T.StructType([files.schema[c] for c in keep] + [T.StructField("n_bytes", T.LongType())])
     spread = files.select("directory", "name", "text", *keep).repartition(*spread_by)
-    return spread.mapInPandas(_file_writer(folder, keep), schema).checkpoint()
+    return spread.mapInPandas(_file_writer(qualified(files.sparkSession, folder), keep), schema).checkpoint()
 
 
 def write_documents(docs: DataFrame, folder: str) -> DataFrame:
     """Store one HTML document file per report, as
-    ``<folder>/manifest_id=<id>/<file name>``.
-
-    ``docs`` holds REPORT_KEY, file_name and html. Rerunning a manifest
-    rewrites its files in place and touches no other manifest. Returns the
-    listing: REPORT_KEY, file_name, stored_name and the size in bytes.
+    ``<folder>/run=<run>/manifest_id=<id>/<file name>`` (see ``stored_path``).
+
+    ``docs`` holds REPORT_KEY, file_name and html. Once all files are stored,
+    the run is added to ``<folder>/listing``; readers take the latest run of
+    each manifest, so a rerun replaces its manifests' documents, renamed ones
+    included, and an interrupted run changes nothing. Files of earlier runs
+    stay for the storage's own retention rules. Returns this run's listing:
+    REPORT_KEY, file_name, path and the size in bytes.
     """
+    run = new_run()
+    directory = F.concat(F.lit(f"run={run}/manifest_id="), F.col("manifest_id").cast("string"))
+    name = stored_path(F.col("file_name"))
     files = docs.select(
         *REPORT_KEY,
         "file_name",
-        stored_name(F.col("file_name")).alias("stored_name"),
-        F.concat(F.lit("manifest_id="), F.col("manifest_id").cast("string")).alias("directory"),
-        stored_name(F.col("file_name")).alias("name"),
+        F.concat_ws("/", directory, name).alias("path"),
+        directory.alias("directory"),
+        name.alias("name"),
         F.col("html").alias("text"),
     )
-    return write_files(files, folder, [*REPORT_KEY, "file_name", "stored_name"], ["manifest_id", "stored_name"])
+    listing = write_files(files, folder, [*REPORT_KEY, "file_name", "path"], ["manifest_id", "file_name"])
+    listing.withColumn("run", F.lit(run)).write.mode("append").parquet(f"{folder}/listing")
+    return listing
 
 
-def read_documents(spark, folder: str) -> DataFrame:
-    """Stored documents: manifest_id, stored name and the document text."""
-    return spark.read.text(folder, wholetext=True).select(
-        "manifest_id",
-        F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1).alias("stored_name"),
-        F.col("value").alias("html"),
+def read_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Current documents: REPORT_KEY, file_name and html."""
+    texts = spark.read.option("recursiveFileLookup", True).text(f"{folder}/run=*", wholetext=True).select(
+        F.regexp_extract(F.input_file_name(), r"/(run=[^/]*/manifest_id=.*)$", 1).alias("path"), F.col("value").alias("html")
     )
+    return latest_runs(spark.read.parquet(f"{folder}/listing")).join(texts, "path").select(*REPORT_KEY, "file_name", "html")
 
 
 # Requests per run-log file: a manifest's log is split into files of at most
@@ -107,12 +123,13 @@ REQUESTS_PER_LOG_FILE = 1000
 
 def write_run_log(log: DataFrame, folder: str) -> DataFrame:
     """Store run-log rows as JSON Lines under their batch stamp:
-    ``<folder>/batch_stamp=<stamp>/manifest_id=<id>.part-<k>.json``, part k
-    holding requests k*1000 to k*1000+999 of the manifest.
+    ``<folder>/run=<run>/batch_stamp=<stamp>/manifest_id=<id>.part-<k>.json``,
+    part k holding requests k*1000 to k*1000+999 of the manifest.
 
-    Rerunning a manifest rewrites its files; other manifests with the same
-    stamp keep theirs. Returns the stored rows.
+    Readers take each manifest's latest run, so a rerun replaces its rows and
+    no others. Returns the stored rows.
     """
+    run = new_run()
     rows = log.checkpoint()
     payload = [c for c in rows.columns if c != "batch_stamp"]
     part = F.floor(F.col("set_id") / REQUESTS_PER_LOG_FILE).cast("int")
@@ -127,7 +144,7 @@ def write_run_log(log: DataFrame, folder: str) -> DataFrame:
             "batch_stamp",
             "manifest_id",
             "part",
-            F.concat(F.lit("batch_stamp="), F.col("batch_stamp")).alias("directory"),
+            F.concat(F.lit(f"run={run}/batch_stamp="), F.col("batch_stamp")).alias("directory"),
             F.concat(
                 F.lit("manifest_id="), F.col("manifest_id").cast("string"), F.lit(".part-"), F.col("part").cast("string"), F.lit(".json")
             ).alias("name"),
@@ -140,9 +157,21 @@ def write_run_log(log: DataFrame, folder: str) -> DataFrame:
     return rows
 
 
-def read_run_log(spark, folder: str, schema) -> DataFrame:
-    """Stored run-log rows (``schema`` names the stored columns, batch_stamp last)."""
-    return spark.read.schema(schema).json(folder)
+def read_run_log(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """Current run-log rows; ``schema`` names the stored columns. None if no run
+    has stored any."""
+    columns = f"{schema}, run string"
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    stored = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+    rows = spark.read.schema(columns).json(folder) if stored else spark.createDataFrame([], columns)
+    return latest_runs(rows).drop("run")
+
+
+def write_whole_table(df: DataFrame, folder: str, partition_by: list[str] | None = None) -> None:
+    """Store a Parquet table in place of the former one, all partitions included."""
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    (writer.partitionBy(*partition_by) if partition_by else writer).parquet(folder)
 
 
 def write_table(df: DataFrame, folder: str, partition_by: list[str] | None = None) -> None:

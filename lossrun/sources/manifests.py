@@ -14,10 +14,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def is_json(body: str) -> Column:
+    """Whether a text is one JSON value, with nothing after it."""
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), F.col(body), F.lit("]"))) == 1, F.lit(False))
+
+
 def parse_bodies(manifests: DataFrame) -> DataFrame:
     """Add ``batch``: the batchdata array as ``array<variant>``, NULL when the
     body cannot be read as a batch."""
-    parsed = F.try_parse_json("body")
+    manifests.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    parsed = F.when(is_json("body"), F.try_parse_json("body"))
     return manifests.withColumn(
         "batch", F.try_variant_get(parsed, "$.batchdata", "array<variant>")
     )
@@ -31,14 +37,15 @@ def _string_field(r: Column, name: str) -> Column:
 
 def _grpnums(r: Column) -> Column:
     """The group-number list: an array of strings as given, a bare string as a
-    one-element list, anything else NULL."""
+    one-element list, anything else NULL, also a list with a null."""
     value = F.variant_get(r, "$.grpnums", "variant")
     kind = F.schema_of_variant(value)
+    listed = F.try_variant_get(r, "$.grpnums", "array<string>")
     return (
         F.when(kind == "STRING", F.array(F.variant_get(r, "$.grpnums", "string")))
         .when(
             kind.isin("ARRAY<STRING>", "ARRAY<VOID>"),
-            F.try_variant_get(r, "$.grpnums", "array<string>"),
+            F.when(F.forall(listed, lambda number: number.isNotNull()), listed),
         )
         .otherwise(F.lit(None).cast("array<string>"))
     )

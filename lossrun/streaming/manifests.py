@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lossrun.plans.batch import RUN_LOG_COLUMNS, ReportBatch
 from lossrun.plans.run import run_batch
 from lossrun.settings import ReportSettings
+from lossrun.sinks.writers import read_run_log
 from lossrun.sources.tables import Sources, conform
 from lossrun.streaming.keyed import run_to_end
 
@@ -32,7 +33,7 @@ def process_manifest_stream(
 
     writer = manifests.writeStream.foreachBatch(one_batch)
     run_to_end(writer, checkpoint)
-    return spark.read.json(f"{output_dir}/run_log", schema=_LOG_SCHEMA).select(*RUN_LOG_COLUMNS)
+    return read_run_log(spark, f"{output_dir}/run_log", _LOG_SCHEMA).select(*RUN_LOG_COLUMNS)
 
 
 _LOG_SCHEMA = (

@@ -8,7 +8,7 @@ from lossrun import jobs
 from lossrun.plans.batch import ReportBatch
 from lossrun.plans.run import rendered_reports, run_batch, stamped_run_log
 from lossrun.settings import ReportSettings
-from lossrun.sinks.writers import read_documents, write_documents, write_run_log
+from lossrun.sinks.writers import read_documents, read_run_log, stored_path, write_documents, write_run_log
 from lossrun.sources.tables import Sources, read_table
 
 
@@ -34,13 +34,11 @@ def test_documents_rerun_replaces_only_its_manifest(spark, data_dir, tmp_path):
     one_id = manifests.agg(F.min("manifest_id")).first()[0]
     write_documents(rendered_reports(ReportBatch(manifests.where(F.col("manifest_id") == one_id), sources)), folder)
     second = files_under(folder)
-    assert len(second) == len(first)
-    for path, mtime in second.items():
-        if not path.startswith(f"manifest_id={one_id}/"):
-            assert first[path] == mtime
+    assert first.items() <= second.items()
+    assert all(f"manifest_id={one_id}/" in path for path in second.keys() - first.keys())
     stored = read_documents(spark, folder)
-    names = {(r["manifest_id"], r["stored_name"]) for r in stored.collect()}
-    assert names == {(r["manifest_id"], r["stored_name"]) for r in listing.collect()}
+    names = {(r["manifest_id"], r["file_name"]) for r in stored.collect()}
+    assert names == {(r["manifest_id"], r["file_name"]) for r in listing.collect()}
     assert all(r["html"].startswith("<!DOCTYPE html>") for r in stored.collect())
 
 
@@ -50,7 +48,7 @@ def test_run_log_round_trip_and_rerun(spark, data_dir, tmp_path):
     folder = str(tmp_path / "log")
     written = write_run_log(stamped_run_log(batch), folder)
     write_run_log(stamped_run_log(batch), folder)
-    back = spark.read.schema(written.schema).json(folder)
+    back = read_run_log(spark, folder, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in written.schema))
     assert sorted(back.select(*written.columns).collect()) == sorted(written.collect())
 
 
@@ -84,9 +82,29 @@ def test_jobs_write_under_output_dir(spark, data_dir, tmp_path):
 
 def test_legacy_job_stores_one_document_per_request(spark, data_dir, tmp_path):
     settings = ReportSettings(output_dir=str(tmp_path / "out"))
-    rows = jobs.legacy_experience_run(spark, f"{data_dir}/sf0.001", settings)
-    requests = {(r["manifest_id"], r["set_id"]) for r in rows.collect()}
+    jobs.legacy_experience_run(spark, f"{data_dir}/sf0.001", settings)
+    valid = ReportBatch.from_dir(spark, f"{data_dir}/sf0.001").valid
+    requests = valid.where("has_experience").collect()
     stored = []
     for root, _, names in os.walk(tmp_path / "out" / "legacy"):
         stored += [n for n in names if n.startswith("legacy-") and n.endswith(".html")]
     assert len(stored) == len(requests) > 0
+
+
+def test_long_and_changed_titles(spark, tmp_path):
+    schema = "manifest_id long, set_id int, report_id int, file_name string, html string"
+    long = "1-" + "a_" * 99 + "." + "b" * 400 + ".html"
+    write_documents(spark.createDataFrame([(1, 0, -1, long, "x"), (2, 0, -1, "old.html", "y")], schema), str(tmp_path))
+    write_documents(spark.createDataFrame([(2, 0, -1, "new.html", "z")], schema), str(tmp_path))
+    stored = {r["file_name"]: r["html"] for r in read_documents(spark, str(tmp_path)).collect()}
+    assert stored == {long: "x", "new.html": "z"}
+    path = spark.range(1).select(stored_path(F.lit(long))).first()[0]
+    assert path.replace("/", "") == long and all(len(p) <= 255 and p[0] not in "._" for p in path.split("/"))
+
+
+def test_totals_forget_years_that_left_the_source(spark, tables, tmp_path):
+    settings = ReportSettings(output_dir=str(tmp_path / "out"))
+    row = lambda year: ("0000000001", "VI", "Vision", year, None, None, None, None)
+    for years in ([2020, 2021], [2021]):
+        source = tables.write(experience=[row(y) for y in years])
+        assert sorted(r["expyr"] for r in jobs.presum_experience(spark, source, settings).collect()) == years
