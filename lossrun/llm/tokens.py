@@ -25,7 +25,7 @@ from lossrun.llm.storage import in_small_batches
 # How byte-level BPE splits a text into words.
 WORD = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 VOCABULARY = "byte_bpe_50k.json"
-KNOWN_WORDS = 150_000  # encoded words a Python worker remembers before it starts afresh
+KNOWN_WORDS = 400_000  # encoded words a Python worker remembers before it starts afresh
 PORTION_CHARS = 300_000  # texts whose new words are encoded together
 
 
