@@ -131,7 +131,12 @@ class Codec:
     def decode(self, ids: list[int]) -> str:
         """The text of token ids; unknown ids are left out, bytes that are no text
         become replacement characters."""
-        return b"".join([self.vocabulary.bytes.get(i, b"") for i in ids]).decode("utf-8", "replace")
+        known = self.vocabulary.bytes
+        try:
+            data = b"".join(map(known.__getitem__, ids))
+        except KeyError:
+            data = b"".join(known.get(i, b"") for i in ids)
+        return data.decode("utf-8", "replace")
 
 
 @lru_cache(maxsize=1)
