@@ -10,9 +10,9 @@ from __future__ import annotations
 import heapq
 import json
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -112,21 +112,28 @@ class Codec:
 
     def __init__(self, text: str):
         self.vocabulary = Vocabulary(text)
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}
 
-    def encode(self, texts: list[str]) -> Iterator[list[int]]:
+    def words(self, text: str) -> list[str]:
+        """Words of a text; the name of a special token is a word of its own."""
+        special, words = self.vocabulary.special, self.vocabulary.words
+        parts = self.vocabulary.split_special(text)
+        return words(text) if len(parts) == 1 else [w for p in parts for w in ([p] if p in special else words(p))]
+
+    def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         """Token ids of each text; the names of special tokens in a text give
         those tokens."""
-        special = self.vocabulary.special
-        parts = [[[p] if p in special else self.vocabulary.words(p) for p in self.vocabulary.split_special(t)] for t in texts]
-        new = {word for text in parts for part in text for word in part}.difference(self.known)
+        split = [self.words(text) for text in texts]
+        met = set().union(*split)
+        new = met.difference(self.known)
         if len(self.known) + len(new) > KNOWN_WORDS:
-            self.known, new = {}, {word for text in parts for part in text for word in part}
+            self.known, new = {}, met
+        special = self.vocabulary.special
         new = list(new.difference(special))
-        self.known.update(zip(new, encode_words(new, self.vocabulary)))
-        self.known.update((name, [i]) for name, i in special.items())
-        for text in parts:
-            yield list(chain.from_iterable(map(self.known.__getitem__, chain.from_iterable(text))))
+        self.known.update((word, array("i", ids).tobytes()) for word, ids in zip(new, encode_words(new, self.vocabulary)))
+        self.known.update((name, array("i", [i]).tobytes()) for name, i in special.items())
+        for words in split:
+            yield np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32)
 
     def decode(self, ids: list[int]) -> str:
         """The text of token ids; unknown ids are left out, bytes that are no text
@@ -173,7 +180,7 @@ def encode_texts(df: DataFrame, text: str, tokens: str, decoded: str | None = No
         for batch in batches:
             coder = codec(shared.value)
             rows = [
-                (np.array(ids, np.int32), coder.decode(ids) if decoded else None)
+                (ids, coder.decode(ids.tolist()) if decoded else None)
                 for texts in portions(batch)
                 for ids in coder.encode(texts)
             ]
