@@ -21,13 +21,14 @@ from lossrun.operators import requests as rq
 from lossrun.operators import utilization as ut
 from lossrun.plans import inline as inline_plan
 from lossrun.plans.batch import ReportBatch
-from lossrun.plans.run import legacy_documents, rendered_reports, stamped_run_log
+from lossrun.plans.renewals import BookReports, write_book
+from lossrun.plans.run import rendered_reports, stamped_run_log, write_legacy_documents
 from lossrun.plans.run import run_batch as run_batch_plan
 from lossrun.schemas import REPORT_KEY, REQUEST_KEY
 from lossrun.settings import DEFAULT_SETTINGS, ReportSettings
 from lossrun.sources import manifests as mf
 from lossrun.session import output_root, shared_dir, source_tag
-from lossrun.sinks.writers import write_documents, write_files, write_whole_table
+from lossrun.sinks.writers import write_documents, write_whole_table
 from lossrun.sinks.writers import write_run_log as store_run_log
 from lossrun.sources import inline as inline_src
 from lossrun.sources.tables import Sources, read_table, stage_sources
@@ -198,16 +199,25 @@ def experience_by_group_date(spark: SparkSession, source_dir: str, settings: Rep
     return _batch(spark, source_dir, settings).experience_by_group_date
 
 
+def _legacy_run(spark: SparkSession, source_dir: str, settings: ReportSettings) -> tuple[DataFrame, DataFrame]:
+    """Rows of the command-line job, and the listing of the documents it stores."""
+    b = _batch(spark, source_dir, settings)
+    folder = _out(spark, source_dir, settings, "legacy")
+    titles = ex.legacy_titles(b.valid, b.roster)
+    rows = ex.legacy_experience_run(b.experience_by_group_date, titles).checkpoint()
+    return rows, write_legacy_documents(b, rows, titles, folder)
+
+
 def legacy_experience_run(spark: SparkSession, source_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The command-line job: per request, experience by description and date,
     and per number when run separately, with the request title; stores one
     HTML document per request and returns the rows."""
-    b = _batch(spark, source_dir, settings)
-    titles = ex.legacy_titles(b.valid, b.roster)
-    rows = ex.legacy_experience_run(b.experience_by_group_date, titles).checkpoint()
-    documents = legacy_documents(rows, titles)
-    write_files(documents, _out(spark, source_dir, settings, "legacy"), REQUEST_KEY, REQUEST_KEY)
-    return rows
+    return _legacy_run(spark, source_dir, settings)[0]
+
+
+def legacy_documents(spark: SparkSession, source_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """The documents that the command-line job stores, one per request."""
+    return _legacy_run(spark, source_dir, settings)[1]
 
 
 def book_experience_by_uid(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -334,6 +344,13 @@ def unmatchable_log_entries(spark: SparkSession, source_dir: str) -> DataFrame:
     return audits.unmatchable_log_entries(read_table(spark, source_dir, "utilization_log"))
 
 
+def disclosed_small_counts(spark: SparkSession, source_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Small usage counts that a reader of all of a request's reports can work out."""
+    b = _batch(spark, source_dir, settings)
+    separate = b.valid.where("has_utilization and run_separate")
+    return audits.disclosed_small_counts(b.utilization_totals, b.uids, separate, settings.threshold, settings.other_label)
+
+
 # ---- batch outputs -------------------------------------------------------------
 
 
@@ -437,6 +454,14 @@ def presum_utilization(spark: SparkSession, source_dir: str, settings: ReportSet
     return spark.read.parquet(folder)
 
 
+def book_reports(spark: SparkSession, source_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Renewal run: store fresh totals per number, then one report document for
+    every customer of the book; returns the documents' contents."""
+    totals = presum_experience(spark, source_dir, settings), presum_utilization(spark, source_dir, settings)
+    book = BookReports(Sources.from_dir(spark, source_dir), settings, *totals)
+    return write_book(book, _out(spark, source_dir, settings, "book_reports"))
+
+
 def stream_experience_totals(spark: SparkSession, source_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Keep per-number experience totals current as postings stream in."""
     folder = _out(spark, source_dir, settings, "stream_experience_totals")

@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lossrun.schemas import EXPERIENCE
+from lossrun.operators.utilization import UTIL_KEYS
+from lossrun.schemas import CONSOLIDATED, EXPERIENCE, REQUEST_KEY
 
 
 def numbers_in_many_systems(xref: DataFrame) -> DataFrame:
@@ -93,3 +94,33 @@ def unmatchable_log_entries(log: DataFrame, number_width: int = 10) -> DataFrame
     lists with a comma or white space, or not exactly ``number_width`` long."""
     bad = F.col("grplist").rlike(r"[,\s]") | (F.length("grplist") != number_width)
     return log.where(bad).groupBy("grplist").agg(F.count(F.lit(1)).alias("n_rows"))
+
+
+def disclosed_small_counts(totals: DataFrame, uids: DataFrame, separate: DataFrame, threshold: int = 5, other_label: str = "Other") -> DataFrame:
+    """Folded usage counts that follow from the named ones of other reports.
+
+    If the consolidated report names a benefit, and so do the own reports of all
+    its customers but one, subtracting gives the last customer's count. Returns
+    those from 1 to ``threshold`` - 1 for the requests in ``separate``, with the
+    customer. Its id is what is left when the ids of the customers with a named
+    count cancel out of all the request's ids.
+    """
+    customers = uids.groupBy(*REQUEST_KEY).agg(F.count("*").alias("n_customers"), F.bit_xor("grpuid").alias("all_ids"))
+    named = totals.where((F.col("utilization") >= threshold) & (F.col("benefitdescription") != other_label))
+    consolidated = F.col("report_id") == CONSOLIDATED
+    benefits = (
+        named.join(separate.select(*REQUEST_KEY), REQUEST_KEY, "left_semi")
+        .groupBy(*REQUEST_KEY, *UTIL_KEYS)
+        .agg(
+            F.max(F.when(consolidated, F.col("utilization"))).alias("shown"),
+            F.count(F.when(~consolidated, 1)).alias("n_named"),
+            F.sum(F.when(~consolidated, F.col("utilization"))).alias("named"),
+            F.bit_xor(F.when(~consolidated, F.col("grpuid"))).alias("named_ids"),
+        )
+    )
+    return (
+        benefits.join(customers, REQUEST_KEY)
+        .where((F.col("n_customers") > 1) & (F.col("n_named") == F.col("n_customers") - 1))
+        .select(*REQUEST_KEY, *UTIL_KEYS, F.col("all_ids").bitwiseXOR(F.col("named_ids")).alias("grpuid"), (F.col("shown") - F.col("named")).alias("utilization"))
+        .where(F.col("utilization").between(1, threshold - 1))
+    )
