@@ -157,14 +157,16 @@ def write_run_log(log: DataFrame, folder: str) -> DataFrame:
     return rows
 
 
+def exists(spark: SparkSession, folder: str) -> bool:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
+
 def read_run_log(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """Current run-log rows; ``schema`` names the stored columns. None if no run
     has stored any."""
     columns = f"{schema}, run string"
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    stored = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
-    rows = spark.read.schema(columns).json(folder) if stored else spark.createDataFrame([], columns)
+    rows = spark.read.schema(columns).json(folder) if exists(spark, folder) else spark.createDataFrame([], columns)
     return latest_runs(rows).drop("run")
 
 

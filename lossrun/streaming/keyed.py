@@ -3,8 +3,10 @@
 A streaming aggregation in update mode emits, per micro-batch, the new state
 of every key that changed. Each micro-batch's rows are written to their own
 ``batch_id`` partition (overwritten if the micro-batch is replayed after a
-failure); reading the table takes, per key, the row of the latest batch. The
-aggregation state itself lives in the stream's checkpoint.
+failure); reading the table takes, per key, the row of the latest batch. Every
+COMPACT_EVERY batches the current rows are also stored as a snapshot, so a read
+covers the latest snapshot and the batches after it. The aggregation state
+itself lives in the stream's checkpoint.
 """
 
 from __future__ import annotations
@@ -14,18 +16,25 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lossrun.sinks.writers import exists, write_table
 
-def upsert_into(folder: str) -> Callable[[DataFrame, int], None]:
+
+COMPACT_EVERY = 50
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _store(rows: DataFrame, folder: str, batch_id: int) -> None:
+    write_table(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")), folder, ["batch_id"])
+
+
+def upsert_into(folder: str, keys: list[str], columns: list[str], compact_every: int = COMPACT_EVERY) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function writing changed keys into ``folder``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(folder)
-        )
+        _store(batch, folder, batch_id)
+        if batch_id % compact_every == compact_every - 1:
+            _store(read_keyed(batch.sparkSession, folder, keys, columns), f"{folder}-snapshots", batch_id)
 
     return write
 
@@ -33,6 +42,11 @@ def upsert_into(folder: str) -> Callable[[DataFrame, int], None]:
 def read_keyed(spark: SparkSession, folder: str, keys: list[str], columns: list[str]) -> DataFrame:
     """Current rows of the keyed table: per key, its latest written version."""
     log = spark.read.parquet(folder)
+    if exists(spark, f"{folder}-snapshots"):
+        snapshots = spark.read.parquet(f"{folder}-snapshots")
+        last = snapshots.agg(F.max("batch_id")).first()[0]
+        if last is not None:
+            log = log.where(F.col("batch_id") > last).unionByName(snapshots.where(F.col("batch_id") == last))
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*columns), "batch_id").alias("row"))
     return latest.select(*keys, *[F.col(f"row.{c}").alias(c) for c in columns])
 
@@ -61,6 +75,8 @@ def file_stream(spark: SparkSession, source_dir: str, table: str, max_files: int
 
 
 def run_to_end(writer, checkpoint: str) -> None:
-    """Process everything available now, then stop; resumes from ``checkpoint``."""
+    """Process everything available now, then stop; resumes from ``checkpoint``.
+    State is kept in RocksDB, on disk, since it holds a row for every key."""
+    SparkSession.active().conf.set(STATE_STORE, ROCKSDB)
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()

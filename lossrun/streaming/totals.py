@@ -2,8 +2,7 @@
 
 * experience totals per (grpnum, lob, lobdesc, expyr): a posting for an
   earlier year, however late, still updates its total, so there is no
-  watermark; the state holds one row per key (use the RocksDB state store
-  provider at scale).
+  watermark; the state holds one row per key.
 * the latest utilization run per group list, for the prior-run check.
 """
 
@@ -50,13 +49,13 @@ def latest_runs_stream(log: DataFrame) -> DataFrame:
 
 def keep_experience_totals(spark: SparkSession, postings: DataFrame, table: str, checkpoint: str) -> DataFrame:
     """Run the totals stream to the end of its input and return the table."""
-    writer = experience_totals_stream(postings).writeStream.outputMode("update").foreachBatch(upsert_into(table))
+    writer = experience_totals_stream(postings).writeStream.outputMode("update").foreachBatch(upsert_into(table, EXPERIENCE_KEYS, EXPERIENCE_VALUES))
     run_to_end(writer, checkpoint)
     return read_keyed(spark, table, EXPERIENCE_KEYS, EXPERIENCE_VALUES)
 
 
 def keep_latest_runs(spark: SparkSession, log: DataFrame, table: str, checkpoint: str) -> DataFrame:
     """Run the latest-run stream to the end of its input and return the table."""
-    writer = latest_runs_stream(log).writeStream.outputMode("update").foreachBatch(upsert_into(table))
+    writer = latest_runs_stream(log).writeStream.outputMode("update").foreachBatch(upsert_into(table, RUN_KEYS, RUN_VALUES))
     run_to_end(writer, checkpoint)
     return read_keyed(spark, table, RUN_KEYS, RUN_VALUES)

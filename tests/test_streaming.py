@@ -1,12 +1,14 @@
 """Streams resume after a stop without losing or double-counting input."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from lossrun import jobs
 from lossrun.operators.experience import presum_experience
 from lossrun.settings import ReportSettings
 from lossrun.sources.tables import Sources, conform, read_table
-from lossrun.streaming.keyed import file_stream
+from lossrun.streaming.keyed import file_stream, read_keyed, upsert_into
 from lossrun.streaming.manifests import process_manifest_stream
 from lossrun.streaming.totals import keep_experience_totals, keep_latest_runs
 
@@ -85,3 +87,15 @@ def test_conform_reads_any_column_case(spark, tmp_path):
     out = conform(df.withColumn("RunTs", F.lit("2026-01-01 00:00:00")), "utilization_log")
     assert out.columns == ["grplist", "runts", "username"]
     assert dict(out.dtypes) == {"grplist": "string", "runts": "timestamp_ntz", "username": "string"}
+
+
+def test_snapshots_replace_older_batches(spark, tmp_path):
+    folder = str(tmp_path / "table")
+    write = upsert_into(folder, ["k"], ["v"], compact_every=2)
+    for batch_id, rows in enumerate([[("a", 1), ("b", 1)], [("a", 2)], [("c", 3)], [("b", None)], [("a", 5)]]):
+        write(spark.createDataFrame(rows, "k string, v int"), batch_id)
+    write(spark.createDataFrame([("a", 5)], "k string, v int"), 4)  # a batch replayed after a failure
+    now = read_keyed(spark, folder, ["k"], ["v"])
+    assert sorted(now.collect()) == [("a", 5), ("b", None), ("c", 3)]
+    plan = now._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*> 3", plan) and re.search(r"PartitionFilters: \[[^\]]*= 3", plan)
