@@ -10,7 +10,7 @@ from __future__ import annotations
 import heapq
 import json
 import os
-from array import array
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -22,8 +22,10 @@ from pyspark.sql import functions as F
 
 from lossrun.llm.storage import in_small_batches
 
-# How byte-level BPE splits a text into words.
-WORD = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# How byte-level BPE splits a text into words; the second pattern is a faster one
+# that does the same to ASCII texts.
+WORD = r" ?\p{L}+| ?\p{N}+|'(?:[stmd]|re|ve|ll)| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+ASCII_WORD = r" ?[A-Za-z]+| ?[0-9]+|'(?:[stmd]|re|ve|ll)| ?[^\t-\r A-Za-z0-9]+|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+"
 VOCABULARY = "byte_bpe_50k.json"
 KNOWN_WORDS = 400_000  # encoded words a Python worker remembers before it starts afresh
 PORTION_CHARS = 300_000  # texts whose new words are encoded together
@@ -37,8 +39,13 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in own} | {chr(256 + i): b for i, b in enumerate(other)}
 
 
+BETWEEN = 255  # a byte that UTF-8 never uses; keeps words apart
+GAP, TAKEN = -1, -2  # what stands in a list of symbols between words and where a merge took a symbol
+
+
 class Vocabulary:
-    """Merges, ids and bytes of a tokenizer file."""
+    """Merges, ids and bytes of a tokenizer file. A merge is known by its rank:
+    ``left[rank]`` and ``right[rank]`` become ``merged[rank]``."""
 
     def __init__(self, text: str):
         spec = json.loads(text)
@@ -47,64 +54,84 @@ class Vocabulary:
         ids: dict[str, int] = model["vocab"]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.bytes = {i: bytes(letters[c] for c in token) for token, i in ids.items() if all(c in letters for c in token)}
+        self.width = {i: len(token) for i, token in self.bytes.items()}
         self.bytes |= {i: token.encode() for token, i in self.special.items()}
-        self.byte_ids = [0] * 256
+        self.byte_ids = np.empty(256, np.int64)
         for letter, byte in letters.items():
             self.byte_ids[byte] = ids[letter]
-        pairs = (m if isinstance(m, list) else m.split(" ") for m in model["merges"])
-        self.merges = {(ids[a], ids[b]): (rank, ids[a + b]) for rank, (a, b) in enumerate(pairs)}
+        pairs = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
+        self.left, self.right = [ids[a] for a, _ in pairs], [ids[b] for _, b in pairs]
+        self.merged = [ids[a + b] for a, b in pairs]
+        self.ranks = {pair_key(a, b): rank for rank, (a, b) in enumerate(zip(self.left, self.right))}
+        self.byte_ranks = np.array([[self.ranks.get(pair_key(a, b), -1) for b in self.byte_ids.tolist()] for a in self.byte_ids.tolist()])
+        self.byte_ids[BETWEEN] = GAP
+        self.byte_ranks[BETWEEN, :] = self.byte_ranks[:, BETWEEN] = -1
         marks = "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True)))
         self.split_special = regex.compile(f"({marks})").split if marks else lambda text: [text]
-        self.words = regex.compile(WORD).findall
+        self.any_words, self.ascii_words = regex.compile(WORD).findall, re.compile(ASCII_WORD).findall
+
+    def words(self, text: str) -> list[str]:
+        return self.ascii_words(text) if text.isascii() else self.any_words(text)
+
 
+def pair_key(left: int, right: int) -> int:
+    """One number for a pair of symbols; no merge has that of a pair with a gap."""
+    return left << 32 | right
 
-def encode_words(words: list[str], vocabulary: Vocabulary) -> list[list[int]]:
-    """Token ids of each word.
+
+def encode_words(words: list[str], vocabulary: Vocabulary) -> list[bytes]:
+    """Token ids of each word, as the bytes of 32-bit integers.
 
     All words lie in one list of symbols, kept apart by gaps that no pair spans.
-    A pair made by a merge always has a higher rank than that merge, so taking
-    the active ranks in ascending order merges each word as if it were alone.
+    A symbol stands where its first byte was, so its width leads to the next one;
+    ``begins`` leads from a symbol's last byte to its first. A pair made by a
+    merge always has a higher rank than that merge, so taking the active ranks in
+    ascending order merges each word as if it were alone.
     """
-    merges, symbols, starts = vocabulary.merges, [-1], []
-    for word in words:
-        starts.append(len(symbols))
-        symbols.extend([vocabulary.byte_ids[b] for b in word.encode()])
-        symbols.append(-1)
-    before, after = list(range(-1, len(symbols) - 1)), list(range(1, len(symbols) + 1))
-    positions: dict[tuple[int, int], list[int]] = {}
-    for i, pair in enumerate(zip(symbols, symbols[1:])):
-        if pair in merges:
-            positions.setdefault(pair, []).append(i)
-    active = [(merges[pair][0], pair) for pair in positions]
-    heapq.heapify(active)
-
-    def enter(pair: tuple[int, int], i: int) -> None:
-        if pair in merges:
-            if pair not in positions:
-                positions[pair] = []
-                heapq.heappush(active, (merges[pair][0], pair))
-            positions[pair].append(i)
+    left, right, merged = vocabulary.left, vocabulary.right, vocabulary.merged
+    width, rank_of = vocabulary.width, vocabulary.ranks.get
+    apart = bytes([BETWEEN])
+    data = np.frombuffer(apart + b"".join([word.encode() + apart for word in words]), np.uint8)
+    symbols, begins = vocabulary.byte_ids[data].tolist(), list(range(len(data)))
+    positions = positions_by_rank(vocabulary.byte_ranks[data[:-1], data[1:]])
+    active = sorted(positions)
+
+    def enter(pair: int, i: int) -> None:
+        rank = rank_of(pair)
+        if rank is None:
+            return
+        if rank in positions:
+            positions[rank].append(i)
+        else:
+            positions[rank] = [i]
+            heapq.heappush(active, rank)
 
     while active:
-        _, pair = heapq.heappop(active)
-        (left, right), merged = pair, merges[pair][1]
-        for i in sorted(positions.pop(pair)):
-            j = after[i]
-            if symbols[i] != left or symbols[j] != right:
+        rank = heapq.heappop(active)
+        first, second, new = left[rank], right[rank], merged[rank]
+        step, new_step = width[first], width[new]
+        for i in sorted(positions.pop(rank)):
+            if symbols[i] != first or symbols[i + step] != second:
                 continue  # a neighbouring merge took one of the two
-            symbols[i], symbols[j] = merged, -2
-            k = after[i] = after[j]
-            before[k] = i
-            enter((symbols[before[i]], merged), before[i])
-            enter((merged, symbols[k]), i)
-    encoded = []
-    for start in starts:
-        ids, i = [], start
-        while symbols[i] != -1:
-            ids.append(symbols[i])
-            i = after[i]
-        encoded.append(ids)
-    return encoded
+            symbols[i], symbols[i + step] = new, TAKEN
+            before, after = begins[i - 1], i + new_step
+            begins[after - 1] = i
+            enter(symbols[before] << 32 | new, before)
+            enter(new << 32 | symbols[after], i)
+
+    left_over = np.array(symbols, np.int32)
+    ids = left_over >= 0
+    ends = (np.cumsum(ids)[left_over == GAP] * left_over.itemsize).tolist()
+    encoded = left_over[ids].tobytes()
+    return [encoded[start:end] for start, end in zip(ends, ends[1:])]
+
+
+def positions_by_rank(ranks: np.ndarray) -> dict[int, list[int]]:
+    """Where each rank stands in ``ranks``, in ascending order; -1 is no rank."""
+    at = np.flatnonzero(ranks >= 0)
+    at = at[np.argsort(ranks[at], kind="stable")]
+    found, starts = np.unique(ranks[at], return_index=True)
+    return {rank: part.tolist() for rank, part in zip(found.tolist(), np.split(at, starts[1:]))}
 
 
 class Codec:
@@ -130,8 +157,8 @@ class Codec:
             self.known, new = {}, met
         special = self.vocabulary.special
         new = list(new.difference(special))
-        self.known.update((word, array("i", ids).tobytes()) for word, ids in zip(new, encode_words(new, self.vocabulary)))
-        self.known.update((name, array("i", [i]).tobytes()) for name, i in special.items())
+        self.known.update(zip(new, encode_words(new, self.vocabulary)))
+        self.known.update((name, np.int32(i).tobytes()) for name, i in special.items())
         for words in split:
             yield np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32)
 
