@@ -429,7 +429,7 @@ def run_batch(spark: SparkSession, source_dir: str, settings: ReportSettings = D
 def stream_manifests(spark: SparkSession, source_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Run batches as manifests arrive; resumes from its checkpoint."""
     folder = _out(spark, source_dir, settings, "stream_manifests")
-    manifests = file_stream(spark, source_dir, "manifests", max_files=1)
+    manifests = file_stream(spark, source_dir, "manifests", max_files=100)
     return process_manifest_stream(
         spark, manifests, Sources.from_dir(spark, source_dir), settings, f"{folder}/out", f"{folder}/checkpoint"
     )

@@ -28,7 +28,7 @@ from lossrun.operators import utilization as ut
 from lossrun.schemas import CONSOLIDATED, REPORT_KEY, REQUEST_KEY
 from lossrun.session import shared_dir
 from lossrun.settings import DEFAULT_SETTINGS, ReportSettings
-from lossrun.sources.manifests import quarantine_manifests, read_requests
+from lossrun.sources.manifests import read_requests
 from lossrun.sources.tables import Sources, read_table
 
 SUCCESS = "Success"
@@ -80,10 +80,6 @@ class ReportBatch:
     def requests(self) -> DataFrame:
         return read_requests(self.manifests)
 
-    @cached_property
-    def quarantined(self) -> DataFrame:
-        return quarantine_manifests(self.manifests)
-
     @cached_property
     def checked(self) -> DataFrame:
         """Every request with its validation, and for valid ones the window and

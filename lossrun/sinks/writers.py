@@ -116,6 +116,17 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return latest_runs(spark.read.parquet(f"{folder}/listing")).join(texts, "path").select(*REPORT_KEY, "file_name", "html")
 
 
+def write_quarantine(manifests: DataFrame, folder: str) -> None:
+    """Record which manifests of a run are ``unreadable``. The readable ones are
+    recorded too, so that a repaired upload leaves the quarantine."""
+    manifests.withColumn("run", F.lit(new_run())).write.mode("append").parquet(folder)
+
+
+def read_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Manifests that were unreadable when they last ran."""
+    return latest_runs(spark.read.parquet(folder)).where("unreadable").drop("unreadable", "run")
+
+
 # Requests per run-log file: a manifest's log is split into files of at most
 # this many requests, so even a very large upload is never one group.
 REQUESTS_PER_LOG_FILE = 1000

@@ -23,10 +23,13 @@ def parse_bodies(manifests: DataFrame) -> DataFrame:
     """Add ``batch``: the batchdata array as ``array<variant>``, NULL when the
     body cannot be read as a batch."""
     manifests.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    parsed = F.when(is_json("body"), F.try_parse_json("body"))
-    return manifests.withColumn(
-        "batch", F.try_variant_get(parsed, "$.batchdata", "array<variant>")
+    whole = F.try_parse_json("body")
+    # A sound body too long for one VARIANT value is parsed request by request.
+    requests = F.from_json("body", "batchdata array<string>")["batchdata"]
+    batch = F.when(whole.isNotNull(), F.try_variant_get(whole, "$.batchdata", "array<variant>")).otherwise(
+        F.transform(requests, F.try_parse_json)
     )
+    return manifests.withColumn("batch", F.when(is_json("body"), batch))
 
 
 def _string_field(r: Column, name: str) -> Column:
@@ -78,13 +81,17 @@ def read_requests(manifests: DataFrame) -> DataFrame:
     )
 
 
+def mark_unreadable(manifests: DataFrame) -> DataFrame:
+    """Every manifest with ``unreadable``: whether its body is not a JSON object
+    holding a batchdata array."""
+    return parse_bodies(manifests).select(
+        "manifest_id", "received_at", "uploaded_by", F.col("batch").isNull().alias("unreadable")
+    )
+
+
 def quarantine_manifests(manifests: DataFrame) -> DataFrame:
     """Manifests whose body is not a JSON object holding a batchdata array."""
-    return (
-        parse_bodies(manifests)
-        .where(F.col("batch").isNull())
-        .select("manifest_id", "received_at", "uploaded_by")
-    )
+    return mark_unreadable(manifests).where("unreadable").drop("unreadable")
 
 
 def duplicate_manifests(manifests: DataFrame) -> DataFrame:

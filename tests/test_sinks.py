@@ -8,7 +8,8 @@ from lossrun import jobs
 from lossrun.plans.batch import ReportBatch
 from lossrun.plans.run import rendered_reports, run_batch, stamped_run_log
 from lossrun.settings import ReportSettings
-from lossrun.sinks.writers import read_documents, read_run_log, stored_path, write_documents, write_run_log
+from lossrun.sinks.writers import read_documents, read_quarantine, read_run_log, stored_path, write_documents, write_quarantine, write_run_log
+from lossrun.sources.manifests import mark_unreadable
 from lossrun.sources.tables import Sources, read_table
 
 
@@ -58,11 +59,20 @@ def test_run_batch_writes_everything(spark, data_dir, tmp_path):
     log = run_batch(ReportBatch.from_dir(spark, source), out)
     successes = log.where("status = 'Success'").count()
     assert len(files_under(f"{out}/reports")) == successes
-    assert spark.read.parquet(f"{out}/quarantine").count() == jobs.quarantine_manifests(spark, source).count()
+    aside = read_quarantine(spark, f"{out}/quarantine")
+    assert sorted(aside.collect()) == sorted(jobs.quarantine_manifests(spark, source).select(*aside.columns).collect())
     per_request = log.groupBy("manifest_id", "set_id").agg(F.sum(F.when(F.col("report_id") == -1, 1).otherwise(0)).alias("n"))
     assert {r["n"] for r in per_request.collect()} == {1}
 
 
+def test_a_repaired_manifest_leaves_the_quarantine(spark, tables, tmp_path):
+    folder = str(tmp_path / "quarantine")
+    for bodies in (["{", "[]", {"batchdata": []}], [{"batchdata": []}]):
+        source = tables.write(manifests=bodies)
+        write_quarantine(mark_unreadable(read_table(spark, source, "manifests")), folder)
+    assert [r["manifest_id"] for r in read_quarantine(spark, folder).collect()] == [2]
+
+
 def test_one_manifest_alone_equals_its_rows_in_batch(spark, data_dir):
     source = f"{data_dir}/sf0.01"
     manifests = read_table(spark, source, "manifests")
