@@ -1,15 +1,16 @@
-"""Removing passages that an earlier document already has, line by line.
-
-Documents overlap if they share a run of lines that together reach
-PASSAGE_WORDS words. Each such run leads from a later document to the earliest
-one that has it; the two are aligned by patience diff, and the aligned common
-blocks are deleted from the later document.
+"""Removing passages that an earlier document already has, word by word.
+
+A passage is repeated if each run of PASSAGE_WORDS words in it stands in an
+earlier document too, wherever lines begin or end. To compare few hashes, each
+run is named after the lowest hash of the shorter runs inside it, so equal runs
+have equal names. Neighbouring runs of one name form a stretch. Stretches that
+are alike wherever their name occurs are settled as a whole; only the others
+are compared run by run.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
-from collections import Counter
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,121 +22,147 @@ from pyspark.sql import functions as F
 from lossrun.llm.storage import in_small_batches, saved
 
 PASSAGE_WORDS = 50
+WORD = re.compile(rb"\s*\S+")
 
 
-def signature(text: str, least: int) -> tuple[list[int], list[int], list[int]]:
-    """Hashes and word counts of the lines of a text, and a hash of each shortest
-    run of lines that reaches ``least`` words."""
-    lines = text.encode().split(b"\n")
-    words = [len(line.split()) for line in lines]
-    hashes = [xxhash.xxh64_intdigest(line) - (1 << 63) for line in lines]
-    runs, end, held = set(), 0, 0
-    for start in range(len(lines)):
-        while held < least and end < len(lines):
-            held += words[end]
-            end += 1
-        if held < least:
-            break
-        if words[start]:
-            runs.add(xxhash.xxh64_intdigest(np.array(hashes[start:end], np.int64).tobytes()) - (1 << 63))
-        held -= words[start]
-    return hashes, words, sorted(runs)
-
-
-def rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """The longest subsequence of ``pairs``, given by first item, that also rises
-    in the second."""
-    ends: list[int] = []
-    piles: list[int] = []
-    back = [-1] * len(pairs)
-    for i, (_, y) in enumerate(pairs):
-        pile = bisect_left(ends, y)
-        back[i] = piles[pile - 1] if pile else -1
-        ends[pile : pile + 1], piles[pile : pile + 1] = [y], [i]
-    chain, i = [], piles[-1] if piles else -1
-    while i >= 0:
-        chain.append(pairs[i])
-        i = back[i]
-    return chain[::-1]
-
-
-def common_blocks(later: list[int], earlier: list[int], gone: set[int]) -> list[range]:
-    """Blocks of lines of ``later``, without those ``gone``, that patience diff
-    aligns with ``earlier``: lines found once in either text anchor them, equal
-    neighbours extend them. If there are no such lines, every line is tried at
-    its first occurrence in ``earlier``."""
-    left = [i for i in range(len(later)) if i not in gone]
-    counts, there = Counter(later[i] for i in left), Counter(earlier)
-    first = {h: i for i, h in reversed(list(enumerate(earlier)))}
-    shared = [(i, first[later[i]]) for i in left if later[i] in first]
-    anchors = rising([(i, j) for i, j in shared if counts[later[i]] == 1 == there[later[i]]]) or shared
-    blocks, done = [], -1
-    for i, j in anchors:
-        if i <= done:
-            continue
-        start, end = i, i + 1
-        while start - 1 > done and start - 1 not in gone and j - (i - start) > 0 and later[start - 1] == earlier[j - (i - start) - 1]:
-            start -= 1
-        while end < len(later) and end not in gone and j + end - i < len(earlier) and later[end] == earlier[j + end - i]:
-            end += 1
-        blocks.append(range(start, end))
-        done = end - 1
-    return blocks
-
-
-def repeated_lines(later: list[int], words: list[int], earlier: list[int], least: int) -> list[int]:
-    """Positions of the lines of ``later`` in common blocks of ``least`` words or
-    more; what is left is aligned again until no such block remains, so moved
-    and repeated passages are found too."""
-    gone: set[int] = set()
+def word_hashes(text: str) -> np.ndarray:
+    """One hash per word; words are split at ASCII white space."""
+    return np.fromiter(map(xxhash.xxh64_intdigest, text.encode().split()), np.uint64)
+
+
+def joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Hashes of neighbours from the hashes of both."""
+    both = left[: len(right)] * np.uint64(0x9E3779B97F4A7C15) + right[: len(left)]
+    both ^= both >> np.uint64(29)
+    both *= np.uint64(0xBF58476D1CE4E5B9)
+    return both ^ (both >> np.uint64(32))
+
+
+def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
+    """A hash of every run of ``length`` words, put together from runs whose
+    lengths are powers of two."""
+    runs, held, part, size = None, 0, words, 1
     while True:
-        blocks = [b for b in common_blocks(later, earlier, gone) if sum(words[b.start : b.stop]) >= least]
-        if not blocks:
-            return sorted(gone)
-        gone.update(i for b in blocks for i in b)
+        if length & size:
+            runs = part if runs is None else joined(runs, part[held:])
+            held += size
+        if held == length:
+            return runs
+        part = joined(part, part[size:])
+        size *= 2
+
+
+def lowest(values: np.ndarray, width: int) -> np.ndarray:
+    """The lowest of every ``width`` neighbouring values."""
+    size = 1
+    while size < width:
+        step = min(size, width - size)
+        values = np.minimum(values[:-step], values[step:])
+        size += step
+    return values
+
+
+def stretches(text: str, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Name, hash of all words, first run and number of runs of each stretch."""
+    words = word_hashes(text)
+    if len(words) < least:
+        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
+    short = least // 4 + 1
+    names = lowest(run_hashes(words, short), least - short + 1)
+    starts = np.concatenate([[0], np.flatnonzero(names[1:] != names[:-1]) + 1])
+    counts = np.diff(starts, append=len(names))
+    ends = starts + counts + least - 1
+    hashes = np.fromiter((xxhash.xxh64_intdigest(words[a:b]) for a, b in zip(starts.tolist(), ends.tolist())), np.uint64, len(starts))
+    return names[starts].view(np.int64), hashes.view(np.int64), starts, counts
+
+
+def without_words(text: str, starts: np.ndarray, ends: np.ndarray) -> tuple[str, int]:
+    """``text`` less the words in the given spans, and how many lines that changed.
+    Lines left without words go, and so do blank lines among words that go."""
+    lines = text.encode().split(b"\n")
+    change = np.zeros(sum(len(line.split()) for line in lines) + 1, np.int64)
+    np.add.at(change, starts, 1)
+    np.add.at(change, ends, -1)
+    gone = [True, *(np.cumsum(change[:-1]) > 0).tolist(), True]
+    kept, changed, at = [], 0, 1
+    for line in lines:
+        words = WORD.findall(line)
+        here = gone[at : at + len(words)] if words else gone[at - 1 : at + 1]
+        at += len(words)
+        if all(here):
+            changed += 1
+        elif words and any(here):
+            changed += 1
+            left = b"".join(word for word, out in zip(words, here) if not out)
+            kept.append(left.lstrip() if here[0] else left)
+        else:
+            kept.append(line)
+    return b"\n".join(kept).decode(), changed
 
 
 def remove_repeated_passages(docs: DataFrame, least: int = PASSAGE_WORDS) -> DataFrame:
-    """``docs`` with the same columns plus ``removed_lines`` (how many lines went);
-    ``text`` has lost every passage of ``least`` words or more that a document of
-    smaller doc_id has too.
+    """``docs`` with the same columns plus ``removed_lines`` (how many lines went
+    or lost words); ``text`` has lost every passage of ``least`` words or more
+    that a document of smaller doc_id has too, whatever white space is between
+    the words.
 
     The earliest document keeps each passage. A text that is a whole copy
     becomes empty. Null texts, and rows without id, stay as they are. Rows that
-    share one id count as one document and lose the same lines.
+    share one id count as one document and lose nothing to each other.
     """
+    mark = F.xxhash64("text")  # tells apart texts that share one id
+    texts = docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull())
+    texts = in_small_batches(texts.select(F.col("doc_id").cast("long").alias("doc_id"), mark.alias("mark"), "text"))
 
-    def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def stretch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            signed = [signature(text, least) for text in batch["text"]]
-            kept = [i for i, s in enumerate(signed) if s[2]]
-            parts = {name: pd.Series([signed[i][k] for i in kept], dtype=object) for k, name in enumerate(("lines", "words", "runs"))}
-            yield pd.DataFrame({"doc_id": batch["doc_id"].to_numpy()[kept]} | parts)
-
-    texts = docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull()).select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    signed = saved(in_small_batches(texts).mapInPandas(sign, "doc_id long, lines array<long>, words array<int>, runs array<long>"))
-    runs = signed.select("doc_id", F.explode("runs").alias("run"))
-    owners = runs.groupBy("run").agg(F.min("doc_id").alias("earlier"), F.max("doc_id").alias("last")).where("earlier < last")
-    pairs = runs.join(owners.drop("last"), "run").where("earlier < doc_id").select("doc_id", "earlier").distinct()
-
-    def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            found = [stretches(text, least) for text in batch["text"]]
+            yield rows(batch, found, ["name", "words", "start", "runs"])
+
+    def open_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            gone = [repeated_lines(list(a), list(w), list(b), least) for a, w, b in zip(batch["lines"], batch["words"], batch["earlier_lines"])]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "gone": pd.Series(gone, dtype=object)})
-
-    earlier = signed.select(F.col("doc_id").alias("earlier"), F.col("lines").alias("earlier_lines"))
-    aligned = pairs.join(signed.select("doc_id", "lines", "words"), "doc_id").join(earlier, "earlier")
-    gone = aligned.select("doc_id", "lines", "words", "earlier_lines").mapInPandas(align, "doc_id long, gone array<int>")
-    gone = gone.groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_list("gone"))).alias("gone"))
-    return without_lines(docs, gone)
-
-
-def without_lines(docs: DataFrame, gone: DataFrame) -> DataFrame:
-    """``docs`` less the lines numbered in ``gone`` (doc_id, gone)."""
-    numbers = gone["gone"]
-    lines = F.filter(F.split(docs["text"], "\n", -1), lambda line, i: ~F.array_contains(numbers, i))
-    text = F.when(F.size(numbers) > 0, F.array_join(lines, "\n")).otherwise(docs["text"])
-    return docs.join(gone, docs["doc_id"] == gone["doc_id"], "left").select(
-        *[text.alias(c) if c == "text" else docs[c] for c in docs.columns if c != "removed_lines"],
-        F.greatest(F.size(numbers), F.lit(0)).alias("removed_lines"),
+            found = []
+            for text, starts, counts in zip(batch["text"], batch["starts"], batch["counts"]):
+                at = np.concatenate([np.arange(start, start + count) for start, count in zip(starts, counts)])
+                found.append((run_hashes(word_hashes(text), least)[at].view(np.int64), at))
+            yield rows(batch, found, ["run", "start"])
+
+    def rows(batch: pd.DataFrame, found: list[tuple[np.ndarray, ...]], names: list[str]) -> pd.DataFrame:
+        sizes = [len(columns[0]) for columns in found]
+        ids = {name: np.repeat(batch[name].to_numpy(), sizes) for name in ("doc_id", "mark")}
+        return pd.DataFrame(ids | {name: np.concatenate(column) for name, column in zip(names, zip(*found))})
+
+    def shared(table: DataFrame, key: str, *more: F.Column) -> DataFrame:
+        """Rows of ``table`` whose key occurs in several documents, with the first."""
+        owners = table.groupBy(key).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), *more)
+        return table.join(owners.where("first < last").drop("last"), key)
+
+    found = texts.mapInPandas(stretch, "doc_id long, mark long, name long, words long, start int, runs int")
+    alike = (F.min("words") == F.max("words")).alias("alike")
+    found = saved(shared(found, "name", alike).select("doc_id", "mark", "start", "runs", "first", "alike"))
+    unsettled = found.where("not alike").groupBy("doc_id", "mark").agg(F.collect_list(F.struct("start", "runs")).alias("parts"))
+    unsettled = texts.join(unsettled, ["doc_id", "mark"]).select(
+        "doc_id", "mark", "text", F.col("parts.start").alias("starts"), F.col("parts.runs").alias("counts")
+    )
+    single = saved(unsettled.mapInPandas(open_runs, "doc_id long, mark long, run long, start int"))
+    span = lambda table, runs: table.where("first < doc_id").select(
+        "doc_id", "mark", F.struct("start", (F.col("start") + runs + (least - 1)).alias("end")).alias("span")
+    )
+    spans = span(found.where("alike"), F.col("runs")).unionAll(span(shared(single, "run"), F.lit(1)))
+    return without_spans(docs, spans.groupBy("doc_id", "mark").agg(F.collect_list("span").alias("spans")))
+
+
+def without_spans(docs: DataFrame, gone: DataFrame) -> DataFrame:
+    """``docs`` less the words in the spans of ``gone`` (doc_id, mark, spans)."""
+
+    @F.pandas_udf("text string, lines int")
+    def cut(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFrame:
+        left = [(None, 0) if text is None else without_words(text, a, b) for text, a, b in zip(texts, starts, ends)]
+        return pd.DataFrame(left, columns=["text", "lines"])
+
+    spans = gone["spans"]
+    left = cut(F.when(spans.isNotNull(), docs["text"]), spans["start"], spans["end"])
+    return docs.join(gone, (docs["doc_id"] == gone["doc_id"]) & (F.xxhash64(docs["text"]) == gone["mark"]), "left").select(
+        *[F.when(spans.isNotNull(), left["text"]).otherwise(docs["text"]).alias(c) if c == "text" else docs[c] for c in docs.columns if c != "removed_lines"],
+        F.coalesce(left["lines"], F.lit(0)).alias("removed_lines"),
     )

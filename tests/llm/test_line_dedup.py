@@ -1,4 +1,6 @@
-from lossrun.llm.line_dedup import remove_repeated_passages, repeated_lines
+import random
+
+from lossrun.llm.line_dedup import remove_repeated_passages
 
 SCHEMA = "doc_id long, text string, _gone string"
 
@@ -36,9 +38,30 @@ def test_a_block_is_found_where_parts_of_it_stand_elsewhere(spark):
     assert result == {1: a, 2: b, 3: f"{a}\n{b}", 4: "end"}
 
 
-def test_many_repeats_align_quickly():
-    later = [1, 2] * 20_000
-    assert repeated_lines(later, [30] * len(later), [1, 2], 50) == list(range(len(later)))
+def test_many_repeats_go_quickly(spark):
+    pair = f"{line('a')}\n{line('b')}"
+    assert cleaned(spark, [(1, pair), (2, "\n".join([pair] * 20_000))]) == {1: pair, 2: ""}
+
+
+def test_passages_inside_lines(spark):
+    a, b = line("a", 60), line("b", 49)
+    texts = [(1, f"one {a} two {b} three"), (2, f"four  {a}\tfive {b}"), (3, a.replace(" ", "\n") + " six\n\nseven")]
+    assert cleaned(spark, texts) == {1: texts[0][1], 2: f"four\tfive {b}", 3: "six\n\nseven"}
+
+
+def test_every_shared_run_of_words_goes(spark):
+    """Against a plain search, on texts put together from few parts."""
+    random.seed(5)
+    parts = [line(name, words) for name, words in zip("abcdefgh", (1, 3, 10, 20, 30, 45, 55, 70))]
+    texts = [(i, " ".join(random.choices(parts, k=random.randint(1, 8)))) for i in range(120)]
+    seen, expected = set(), {}
+    for i, text in texts:
+        words = text.split()
+        runs = [tuple(words[at : at + 50]) for at in range(len(words) - 49)]
+        gone = {at + k for at, run in enumerate(runs) if run in seen for k in range(50)}
+        expected[i] = " ".join(w for at, w in enumerate(words) if at not in gone)
+        seen.update(runs)
+    assert cleaned(spark, texts) == expected
 
 
 def test_empty_table(spark):
