@@ -37,16 +37,30 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir:
     return cleaned.withColumn("n_chars", F.when(F.col("removed_lines") > 0, F.length("text")).otherwise(F.col("n_chars"))).select(*COLUMNS)
 
 
+def numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with a number of its own for every row, ``row``; written, so that
+    the numbers stay the same however often the rows are read."""
+    folder = f"{shared_dir(spark)}/rows-{uuid.uuid4().hex}"
+    docs.select(*COLUMNS, F.monotonically_increasing_id().alias("row")).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
 def one_of_each_group(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates."""
-    groups = group_near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.select(*COLUMNS).join(groups, "doc_id", "left_semi")
+    """The document with the smallest id of each group of near-duplicates. Of rows
+    that share this id one stays; rows without id stay only if no other has one."""
+    rows = numbered(spark, docs)
+    groups = group_near_duplicates(rows.select(F.col("row").alias("doc_id"), "text"))
+    members = groups.select(F.col("doc_id").alias("row"), "component_id").join(rows.select("row", "doc_id"), "row")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row"))["row"]
+    return rows.join(members.groupBy("component_id").agg(first.alias("row")), "row", "left_semi").select(*COLUMNS)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Each document as often as the mixture of sources takes it."""
-    copies = mix_sources(docs).where("copies > 0").select("doc_id", "copies")
-    repeated = docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    """Each document as often as the mixture of sources takes it; rows without id
+    and rows that share one are documents of their own."""
+    rows = numbered(spark, docs)
+    copies = mix_sources(rows, keep=("row",)).where("copies > 0").select("row", "copies")
+    repeated = rows.join(copies, "row").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
     return repeated.select(*COLUMNS)
 
 

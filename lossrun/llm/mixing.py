@@ -39,9 +39,9 @@ def source_targets(sizes: DataFrame, most_epochs: int = MOST_EPOCHS) -> DataFram
     return sources.select("source", "source_no", "source_size", F.coalesce(target, F.lit(0.0)).alias("target"))
 
 
-def mix_sources(docs: DataFrame, seed: int = SEED) -> DataFrame:
+def mix_sources(docs: DataFrame, seed: int = SEED, keep: tuple[str, ...] = ()) -> DataFrame:
     """How many words of each document the mixture takes: doc_id, size, source,
-    source_size, target, taken, copies.
+    source_size, target, taken, copies, and the columns of ``docs`` named in ``keep``.
 
     Within a source the documents stand in a random order fixed by hashing;
     whole epochs are taken first and then, in that order, documents until the
@@ -50,7 +50,7 @@ def mix_sources(docs: DataFrame, seed: int = SEED) -> DataFrame:
     are separate documents. Null texts have no words; rows without source form
     a source of their own.
     """
-    sizes = docs.select("doc_id", "source", F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long").alias("size"))
+    sizes = docs.select("doc_id", "source", F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long").alias("size"), *keep)
     targets = source_targets(sizes).withColumnRenamed("source", "_source")
     known = sizes.join(targets, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
     keyed = known.withColumn("key", F.xxhash64(F.lit(seed), "doc_id"))
@@ -68,4 +68,5 @@ def mix_sources(docs: DataFrame, seed: int = SEED) -> DataFrame:
         "target",
         (epochs * F.col("size") + part).cast("long").alias("taken"),
         (epochs + once_more.cast("int")).cast("int").alias("copies"),
+        *keep,
     )
