@@ -39,6 +39,8 @@ ENDED = {
     "th": ({"td", "th"}, {"tr", "table"}),
     "option": ({"option"}, {"select"}),
 }
+# Anything else ends an open head, whose end tag may be left out.
+IN_HEAD = frozenset("html head base basefont bgsound link meta title noscript noframes style script template".split())
 # Words in class names, ids and roles that tell what an element is for.
 CONTENT_WORDS = frozenset("article body content entry main post story text".split())
 OTHER_WORDS = frozenset(
@@ -76,6 +78,8 @@ class Page(HTMLParser):
                 return
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self.pop_to({"head"}, {"body", "noscript", "template"})
         if tag in ENDS_P:
             self.pop_to({"p"}, {"td", "th", "table", "button", "div", "article", "section", "li", "blockquote"})
         if tag in ENDED:
@@ -96,6 +100,8 @@ class Page(HTMLParser):
             self.pop_to({tag}, frozenset() if tag in BLOCKS else BLOCKS)
 
     def handle_data(self, data: str) -> None:
+        if self.tags[self.open[-1]] == "head" and WHITE.sub("", data):
+            self.open.pop()
         self.pieces.append((self.open[-1], data))
 
 

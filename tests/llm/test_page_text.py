@@ -20,6 +20,11 @@ PAGES = {
         '<div class="sidebar"><p>Other posts</p><ul><li><a href="/">One</a></li></ul></div><form><input><p>Join us</p></form></body>',
         f"Title\n{LONG.strip()}",
     ),
+    "head left open": (
+        f"<html><head><title>T</title><noscript><img></noscript><meta><body><nav><a href='/a'>Home</a></nav><article><h1>Title</h1><p>{LONG}</p></article></body></html>",
+        f"Title\n{LONG.strip()}",
+    ),
+    "neither head nor body closed": (f"<head><title>T</title><article><h1>Title</h1><p>{LONG}</p></article>", f"Title\n{LONG.strip()}"),
     "none": (None, ""),
     "empty": ("", ""),
     "menu only": ('<body><nav><ul><li><a href="/">One</a></li><li><a href="/">Two</a></li></ul></nav></body>', ""),
