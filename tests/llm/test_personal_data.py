@@ -65,6 +65,15 @@ def test_further_kinds_need_a_checksum_or_context(spark):
     assert [len(r.national_id) for r in rows] == [0, 0, 1, 0]
 
 
+def test_account_numbers_before_capitals_and_digits(spark):
+    # Sample account numbers in made-up sentences.
+    numbers = ["DE89 3704 0044 0532 0130 00", "DE89370400440532013000", "GB82WEST12345698765432"]
+    texts = [f"{numbers[0]} BIC COBADEFF", f"{numbers[1]} EUR 500", f"{numbers[1]} {numbers[2]} 7", f"{numbers[1]}X", f"AB12 {numbers[0]}"]
+    rows = find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    found = {r.doc_id: [texts[r.doc_id][s.start : s.end] for s in r.iban] for r in rows}
+    assert found == {0: numbers[:1], 1: numbers[1:2], 2: numbers[1:], 3: [], 4: numbers[:1]}
+
+
 def test_repeated_rows_empty_table_and_clashing_columns(spark):
     docs = spark.createDataFrame([(1, "a@b.c", "x"), (1, "a@b.c", "x"), (None, "a@b.c", None)], "doc_id long, text string, email string")
     assert [r.n_email for r in personal_data_report(docs).collect()] == [1, 1, 1]
