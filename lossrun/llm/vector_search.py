@@ -143,14 +143,14 @@ def scores_at(slices: Slices, rows: np.ndarray) -> list[int]:
     return values
 
 
-def top_of_block(ids: np.ndarray, matrix: np.ndarray, queries: pd.DataFrame, k: int) -> Iterator[tuple[int, int, int]]:
-    """(query_id, vec_id, score) of the best k rows of a block for each query."""
+def top_of_block(ids: np.ndarray, matrix: np.ndarray, queries: pd.DataFrame, k: int) -> Iterator[tuple[int, int, int, int]]:
+    """(query_id, mark, vec_id, score) of the best k rows of a block for each query."""
     bitmaps, low = slice_attributes(matrix)
     everyone = np.packbits(np.arange(bitmaps.shape[2] * 64) < len(ids), bitorder="little").view(np.uint64)
     place: dict[int, list[int]] = {}
     for position, vec_id in enumerate(ids.tolist()):
         place.setdefault(vec_id, []).append(position)
-    for query_id, vector in zip(queries["query_id"].tolist(), queries["vector"]):
+    for query_id, mark, vector in zip(queries["query_id"].tolist(), queries["mark"].tolist(), queries["vector"]):
         query = np.zeros(matrix.shape[1], np.int64)
         shared = min(len(vector), len(query))
         query[:shared] = vector[:shared]
@@ -160,7 +160,7 @@ def top_of_block(ids: np.ndarray, matrix: np.ndarray, queries: pd.DataFrame, k:
         slices, shift = score_slices(bitmaps, low, query)
         rows = best_rows(slices, valid, k)
         found = sorted(zip((-s - shift for s in scores_at(slices, rows)), ids[rows].tolist()))[:k]
-        yield from ((query_id, vec_id, -score) for score, vec_id in found)
+        yield from ((query_id, mark, vec_id, -score) for score, vec_id in found)
 
 
 def search_top_k(rows: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
@@ -171,13 +171,14 @@ def search_top_k(rows: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     the query of its own id. Vectors that are null, or hold null or infinite
     components or no number, take no part; of vectors of unequal length, the
     missing components count as zero; rows without id take no part. Repeated
-    rows are answers of their own. Every block of rows meets every block of
+    rows are answers of their own, but equal queries are asked once; queries
+    that share an id but not the vector get k answers each. Every block of rows meets every block of
     queries and returns k rows a query, so no task holds more than two blocks.
     """
     numbers = lambda df: df.where(usable("embedding") & F.col("vec_id").isNotNull()).select(
         F.col("vec_id").cast("long").alias("vec_id"), integers("embedding").alias("vector")
     )
-    rows, queries = saved(numbers(rows)), numbers(queries)
+    rows, queries = saved(numbers(rows)), numbers(queries).distinct()
     row_blocks, query_blocks = -(-rows.count() // BLOCK_ROWS), -(-queries.count() // BLOCK_QUERIES)
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -198,7 +199,7 @@ def search_top_k(rows: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     meetings = blocks.withColumn("query_block", F.explode(F.sequence(F.lit(0), F.lit(max(query_blocks, 1) - 1))))
     query_block = F.pmod(F.xxhash64("vec_id"), F.lit(max(query_blocks, 1))).cast("int")
     asked = queries.groupBy(query_block.alias("query_block")).agg(
-        F.collect_list(F.struct(F.col("vec_id").alias("query_id"), "vector")).alias("queries")
+        F.collect_list(F.struct(F.col("vec_id").alias("query_id"), F.xxhash64("vector").alias("mark"), "vector")).alias("queries")
     )
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -206,10 +207,10 @@ def search_top_k(rows: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
             for width, ids, matrix, asked_here in zip(batch["width"], batch["ids"], batch["matrix"], batch["queries"]):
                 ids = np.frombuffer(ids, np.int64)
                 matrix = np.frombuffer(matrix, np.int64).reshape(len(ids), width)
-                asked_here = pd.DataFrame({"query_id": [q["query_id"] for q in asked_here], "vector": [q["vector"] for q in asked_here]})
-                yield pd.DataFrame(top_of_block(ids, matrix, asked_here, k), columns=["query_id", "vec_id", "score"])
+                asked_here = pd.DataFrame({name: [q[name] for q in asked_here] for name in ("query_id", "mark", "vector")})
+                yield pd.DataFrame(top_of_block(ids, matrix, asked_here, k), columns=["query_id", "mark", "vec_id", "score"])
 
     found = meetings.join(asked, "query_block").select("width", "ids", "matrix", "queries")
-    found = found.repartition(max(row_blocks * query_blocks, 1)).mapInPandas(search, "query_id long, vec_id long, score long")
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    found = found.repartition(max(row_blocks * query_blocks, 1)).mapInPandas(search, "query_id long, mark long, vec_id long, score long")
+    best = Window.partitionBy("query_id", "mark").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

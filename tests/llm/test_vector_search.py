@@ -36,3 +36,10 @@ def test_fewer_rows_than_asked_and_none(spark):
     assert [tuple(r) for r in search_top_k(rows, rows.where("vec_id = 1")).collect()] == [(1, 1, 2, -512 * 1024)]
     assert search_top_k(rows.limit(0), rows).count() == 0
     assert search_top_k(rows, rows.limit(0)).count() == 0
+
+
+def test_repeated_queries(spark):
+    rows = [(0, [1.0, 0.0], "a")] * 2 + [(0, [0.0, 1.0], "a")] + [(i, [i / 8, -i / 8], "a") for i in range(1, 6)]
+    table = spark.createDataFrame(rows, SCHEMA)
+    found = sorted((r.rank, r.vec_id) for r in search_top_k(table, table.where("vec_id = 0"), 3).collect())
+    assert found == [(1, 1), (1, 5), (2, 2), (2, 4), (3, 3), (3, 3)]
