@@ -23,7 +23,7 @@ from lossrun.llm.page_layouts import END, OTHER, PAGES, Layouts
 from lossrun.llm.storage import in_small_batches
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-UNSEEN = frozenset("head title script style noscript template iframe object svg math textarea select".split())
+UNSEEN = frozenset("head title script style noscript template iframe textarea select desc metadata annotation annotation-xml".split())
 BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 header html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()

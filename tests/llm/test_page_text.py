@@ -25,6 +25,12 @@ PAGES = {
         f"Title\n{LONG.strip()}",
     ),
     "neither head nor body closed": (f"<head><title>T</title><article><h1>Title</h1><p>{LONG}</p></article>", f"Title\n{LONG.strip()}"),
+    "formulas and drawings": (
+        f"<body><nav><a href='/a'><svg><title>Logo</title><text>Home</text></svg></a></nav><article><h1>Title</h1><p>{LONG}</p>"
+        "<p>So <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x=2</annotation></math> holds, as "
+        "<svg><desc>A line.</desc><path d=''/><text>drawn</text></svg> and <object data='a.pdf'>told</object> here.</p></article></body>",
+        f"Title\n{LONG.strip()}\nSo x=2 holds, as drawn and told here.",
+    ),
     "none": (None, ""),
     "empty": ("", ""),
     "menu only": ('<body><nav><ul><li><a href="/">One</a></li><li><a href="/">Two</a></li></ul></nav></body>', ""),
