@@ -49,6 +49,13 @@ def test_passages_inside_lines(spark):
     assert cleaned(spark, texts) == {1: texts[0][1], 2: f"four\tfive {b}", 3: "six\n\nseven"}
 
 
+def test_short_shared_lines_hide_nothing(spark):
+    p, footer = line("p", 60), "All rights reserved."
+    pairs = [(f"{footer}\n{p}", f"{p}\n{footer}", footer), (p, f"{p}\n{footer}\n{p}", footer), (f"old\n\n{p}", f"{p}\n\nnew", "\nnew")]
+    for earlier, later, left in pairs:
+        assert cleaned(spark, [(1, earlier), (2, later)]) == {1: earlier, 2: left}
+
+
 def test_every_shared_run_of_words_goes(spark):
     """Against a plain search, on texts put together from few parts."""
     random.seed(5)
