@@ -56,6 +56,12 @@ def test_short_shared_lines_hide_nothing(spark):
         assert cleaned(spark, [(1, earlier), (2, later)]) == {1: earlier, 2: left}
 
 
+def test_the_end_of_a_passage_goes_with_it(spark):
+    a, b = line("a", 55), line("b", 40)
+    texts = [(0, a), (1, f"{a}\n{b}"), (2, f"{a}\n{b}")]
+    assert cleaned(spark, texts) == {0: a, 1: b, 2: ""}
+
+
 def test_every_shared_run_of_words_goes(spark):
     """Against a plain search, on texts put together from few parts."""
     random.seed(5)
