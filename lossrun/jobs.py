@@ -402,14 +402,16 @@ def render_reports(spark: SparkSession, source_dir: str, settings: ReportSetting
 def write_reports(spark: SparkSession, source_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Store one HTML document per successful report; returns the listing."""
     folder = _out(spark, source_dir, settings, "reports")
-    listing = write_documents(rendered_reports(_batch(spark, source_dir, settings)), folder)
+    batch = _batch(spark, source_dir, settings)
+    listing = write_documents(rendered_reports(batch), folder, batch.manifests)
     return listing.select(*REPORT_KEY, "file_name", "n_bytes")
 
 
 def write_run_log(spark: SparkSession, source_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Store each batch's run log under its batch stamp; returns the stored rows."""
     folder = _out(spark, source_dir, settings, "run_log")
-    return store_run_log(stamped_run_log(_batch(spark, source_dir, settings)), folder)
+    batch = _batch(spark, source_dir, settings)
+    return store_run_log(stamped_run_log(batch), folder, batch.manifests)
 
 
 def update_utilization_log(spark: SparkSession, source_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:

@@ -39,6 +39,24 @@ def latest_runs(rows: DataFrame) -> DataFrame:
     return rows.join(latest, ["manifest_id", "run"], "left_semi")
 
 
+def record_run(manifests: DataFrame, stored: DataFrame, run: str, folder: str) -> None:
+    """Make ``run`` the latest one of all its ``manifests``, whether or not it
+    stored anything for them; ``stored`` holds those it did. Written last, so an
+    interrupted run changes nothing for readers."""
+    marks = stored.select("manifest_id").distinct().withColumn("stored", F.lit(True))
+    rows = manifests.select("manifest_id").distinct().join(marks, "manifest_id", "left")
+    rows.select("manifest_id", F.lit(run).alias("run"), F.coalesce("stored", F.lit(False)).alias("stored")).write.mode("append").parquet(f"{folder}/runs")
+
+
+def current_runs(spark: SparkSession, folder: str) -> tuple[DataFrame, list[str]]:
+    """Manifests whose latest run stored something, with that run, and the folders
+    of these runs, so that readers open no others. There is at most one name per run."""
+    if not exists(spark, f"{folder}/runs"):
+        return spark.createDataFrame([], "manifest_id bigint, run string"), []
+    current = latest_runs(spark.read.parquet(f"{folder}/runs")).where("stored").select("manifest_id", "run")
+    return current, [f"{folder}/run={r.run}" for r in current.select("run").distinct().collect()]
+
+
 def _file_writer(folder: str, keep: list[str]):
     """A mapInPandas function storing each row's ``text`` as the file
     ``<folder>/<directory>/<name>``; yields the ``keep`` columns and n_bytes.
@@ -81,16 +99,16 @@ def write_files(files: DataFrame, folder: str, keep: list[str], spread_by: list[
     return spread.mapInPandas(_file_writer(qualified(files.sparkSession, folder), keep), schema).checkpoint()
 
 
-def write_documents(docs: DataFrame, folder: str) -> DataFrame:
+def write_documents(docs: DataFrame, folder: str, manifests: DataFrame) -> DataFrame:
     """Store one HTML document file per report, as
     ``<folder>/run=<run>/manifest_id=<id>/<file name>`` (see ``stored_path``).
 
-    ``docs`` holds REPORT_KEY, file_name and html. Once all files are stored,
-    the run is added to ``<folder>/listing``; readers take the latest run of
-    each manifest, so a rerun replaces its manifests' documents, renamed ones
-    included, and an interrupted run changes nothing. Files of earlier runs
-    stay for the storage's own retention rules. Returns this run's listing:
-    REPORT_KEY, file_name, path and the size in bytes.
+    ``docs`` holds REPORT_KEY, file_name and html; ``manifests`` are all that the
+    run covers, also those without documents. Readers take the latest run of each
+    manifest, so a rerun replaces its manifests' documents, even by none, and an
+    interrupted run changes nothing. Files of earlier runs stay on disk for the
+    storage's own retention rules. Returns this run's listing: REPORT_KEY,
+    file_name, path and the size in bytes.
     """
     run = new_run()
     directory = F.concat(F.lit(f"run={run}/manifest_id="), F.col("manifest_id").cast("string"))
@@ -105,15 +123,20 @@ def write_documents(docs: DataFrame, folder: str) -> DataFrame:
     )
     listing = write_files(files, folder, [*REPORT_KEY, "file_name", "path"], ["manifest_id", "file_name"])
     listing.withColumn("run", F.lit(run)).write.mode("append").parquet(f"{folder}/listing")
+    record_run(manifests, listing, run, folder)
     return listing
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Current documents: REPORT_KEY, file_name and html."""
-    texts = spark.read.option("recursiveFileLookup", True).text(f"{folder}/run=*", wholetext=True).select(
+    current, run_folders = current_runs(spark, folder)
+    if not run_folders:
+        return spark.createDataFrame([], "manifest_id bigint, set_id int, report_id int, file_name string, html string")
+    texts = spark.read.option("recursiveFileLookup", True).text(run_folders, wholetext=True).select(
         F.regexp_extract(F.input_file_name(), r"/(run=[^/]*/manifest_id=.*)$", 1).alias("path"), F.col("value").alias("html")
     )
-    return latest_runs(spark.read.parquet(f"{folder}/listing")).join(texts, "path").select(*REPORT_KEY, "file_name", "html")
+    listed = spark.read.parquet(f"{folder}/listing").join(current, ["manifest_id", "run"], "left_semi")
+    return listed.join(texts, "path").select(*REPORT_KEY, "file_name", "html")
 
 
 def write_quarantine(manifests: DataFrame, folder: str) -> None:
@@ -132,13 +155,14 @@ def read_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 REQUESTS_PER_LOG_FILE = 1000
 
 
-def write_run_log(log: DataFrame, folder: str) -> DataFrame:
+def write_run_log(log: DataFrame, folder: str, manifests: DataFrame) -> DataFrame:
     """Store run-log rows as JSON Lines under their batch stamp:
     ``<folder>/run=<run>/batch_stamp=<stamp>/manifest_id=<id>.part-<k>.json``,
     part k holding requests k*1000 to k*1000+999 of the manifest.
 
-    Readers take each manifest's latest run, so a rerun replaces its rows and
-    no others. Returns the stored rows.
+    ``manifests`` are all that the run covers. Readers take each manifest's latest
+    run, so a rerun replaces its rows, even by none, and no others. Returns the
+    stored rows.
     """
     run = new_run()
     rows = log.checkpoint()
@@ -165,6 +189,7 @@ def write_run_log(log: DataFrame, folder: str) -> DataFrame:
         ["batch_stamp", "manifest_id", "part"],
         ["batch_stamp", "manifest_id", "part"],
     )
+    record_run(manifests, rows, run, folder)
     return rows
 
 
@@ -177,8 +202,10 @@ def read_run_log(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """Current run-log rows; ``schema`` names the stored columns. None if no run
     has stored any."""
     columns = f"{schema}, run string"
-    rows = spark.read.schema(columns).json(folder) if exists(spark, folder) else spark.createDataFrame([], columns)
-    return latest_runs(rows).drop("run")
+    current, run_folders = current_runs(spark, folder)
+    stored = spark.read.schema(columns).option("basePath", folder)
+    rows = stored.json(run_folders) if run_folders else spark.createDataFrame([], columns)
+    return rows.join(current, ["manifest_id", "run"], "left_semi").drop("run")
 
 
 def write_whole_table(df: DataFrame, folder: str, partition_by: list[str] | None = None) -> None:

@@ -1,11 +1,12 @@
 """Uploaded batch manifests: parsing bodies into one row per report request.
 
 A manifest body is a JSON object whose ``batchdata`` array lists requests; a
-request's position in that array is its ``set_id``. Bodies are parsed with
-Spark's VARIANT JSON functions, so the JSON type of every field can be checked
-exactly (a bare string of group numbers versus a list, JSON ``true`` versus the
-text "true") without any Python in the scan. A body that does not parse, or has
-no ``batchdata`` array, is quarantined instead of failing the batch.
+request's position in that array is its ``set_id``. Each request is parsed into
+a VARIANT value, so the JSON type of every field can be checked exactly (a bare
+string of group numbers versus a list, JSON ``true`` versus the text "true")
+without any Python in the scan. A body may be of any length, each request of up
+to 128 MB. A body that is not exactly one JSON object, or has no ``batchdata``
+array, is quarantined instead of failing the batch.
 """
 
 from __future__ import annotations
@@ -13,23 +14,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-
-def is_json(body: str) -> Column:
-    """Whether a text is one JSON value, with nothing after it."""
-    return F.coalesce(F.json_array_length(F.concat(F.lit("["), F.col(body), F.lit("]"))) == 1, F.lit(False))
+from lossrun.functions.json_text import STRICT, is_json_object
 
 
 def parse_bodies(manifests: DataFrame) -> DataFrame:
     """Add ``batch``: the batchdata array as ``array<variant>``, NULL when the
     body cannot be read as a batch."""
     manifests.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    whole = F.try_parse_json("body")
-    # A sound body too long for one VARIANT value is parsed request by request.
-    requests = F.from_json("body", "batchdata array<string>")["batchdata"]
-    batch = F.when(whole.isNotNull(), F.try_variant_get(whole, "$.batchdata", "array<variant>")).otherwise(
-        F.transform(requests, F.try_parse_json)
-    )
-    return manifests.withColumn("batch", F.when(is_json("body"), batch))
+    requests = F.from_json("body", "batchdata array<variant>", STRICT)["batchdata"]
+    return manifests.withColumn("batch", F.when(is_json_object("body"), requests))
 
 
 def _string_field(r: Column, name: str) -> Column:

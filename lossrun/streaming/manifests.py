@@ -44,10 +44,10 @@ def process_manifest_stream(
 
     writer = manifests.writeStream.foreachBatch(one_batch)
     run_to_end(writer, checkpoint)
-    return read_run_log(spark, f"{output_dir}/run_log", _LOG_SCHEMA).select(*RUN_LOG_COLUMNS)
+    return read_run_log(spark, f"{output_dir}/run_log", LOG_SCHEMA).select(*RUN_LOG_COLUMNS)
 
 
-_LOG_SCHEMA = (
+LOG_SCHEMA = (
     "set_id int, report_id int, log_id string, report_key string, report_key_type string, title string, "
     "report_link string, status string, reason string, warning string, batch_stamp string, manifest_id bigint"
 )

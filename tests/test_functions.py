@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lossrun.functions.dates import default_from_date, default_thru_date, is_valid_date
 from lossrun.functions.formats import loss_ratio, money_text, ratio_text
+from lossrun.functions.json_text import is_json_object
 from lossrun.functions.text import abbreviate_keys, clean_group_name, html_escape, slugify
 
 
@@ -150,3 +151,11 @@ def test_html_escape(spark):
     assert one(spark, html_escape(F.col("s")), "s string", "<a href=\"x\">O'H & Co</a>") == (
         "&lt;a href=&quot;x&quot;&gt;O&#x27;H &amp; Co&lt;/a&gt;"
     )
+
+
+def test_only_one_whole_json_object_passes(spark):
+    good = ["{}", ' {"a":[1,{"b":null}]}\n', '{"a":"é\\u00e9","a":2}']
+    after = ["]", "] x", "], [1", "}", "} x", ',"x":1', ",2", " x", "]}"]
+    bad = ['{"a":1}' + text for text in after] + ["", "5", "null", "[{}]", '"{}"', "{'a':1}", '{"a":NaN}', '{"a":[1}', '{"a":{"b":01}}', '{"a":1,}', None]
+    texts = spark.createDataFrame([(t, t in good) for t in good + bad], "text string, good boolean")
+    assert texts.where(is_json_object("text") != F.col("good")).collect() == []

@@ -2,7 +2,10 @@
 
 import json
 
+from pyspark.sql import functions as F
+
 from lossrun import jobs
+from lossrun.sources.inline import read_inline_data
 
 GOLDEN = {
     "data": {
@@ -106,3 +109,22 @@ def test_every_document_is_read_or_set_aside(spark, tables):
     assert aside == {1: "ragged", 2: "ragged", 3: "invalid"}
     assert {r["doc_id"] for r in jobs.read_inline_data(spark, src).collect()} == {4}
     assert "lobdesc" not in jobs.inline_experience_series(spark, src).columns
+
+
+def test_only_whole_json_objects_are_read(spark, tables):
+    body = json.dumps(LOWER)
+    bad = [body + after for after in ("]", "] x", "], [1", "}", " {}", ",1")] + [body.replace('"', "'"), "", "null", f"[{body}]", body.replace("2]", "02]")]
+    src = tables.write(inline=[f" \n{body}\t", *bad])
+    aside = {r["doc_id"]: r["reason"] for r in jobs.quarantine_inline_reports(spark, src).collect()}
+    assert aside == {i: "invalid" for i in range(2, len(bad) + 2)}
+
+
+def test_a_document_longer_than_one_parsed_value_can_be(spark, tmp_path):
+    """More than 128 MB, put together by Spark from few letters."""
+    long = F.repeat(F.col("id").cast("string"), 9_000_000)
+    column = lambda name, value: F.concat(F.lit(f'"{name}":["'), F.array_join(F.array_repeat(value, 15), '","'), F.lit('"]'))
+    texts = [column(name, F.lit("DT")) for name in ("lob", "lobdesc")] + [column("benefitdescription", long)]
+    body = F.concat(F.lit('{"data":{"utilization":{'), F.concat_ws(",", *texts), F.lit("}}}"))
+    spark.range(1).select(F.col("id").alias("doc_id"), body.alias("body")).write.parquet(f"{tmp_path}/docs")
+    rows = read_inline_data(spark.read.parquet(f"{tmp_path}/docs")).agg(F.count("*"), F.min(F.length("benefitdescription"))).first()
+    assert tuple(rows) == (15, 9_000_000)

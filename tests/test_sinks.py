@@ -11,6 +11,8 @@ from lossrun.settings import ReportSettings
 from lossrun.sinks.writers import read_documents, read_quarantine, read_run_log, stored_path, write_documents, write_quarantine, write_run_log
 from lossrun.sources.manifests import mark_unreadable
 from lossrun.sources.tables import Sources, read_table
+from lossrun.streaming.manifests import LOG_SCHEMA
+from tests.conftest import batch
 
 
 def files_under(folder):
@@ -28,12 +30,13 @@ def test_documents_rerun_replaces_only_its_manifest(spark, data_dir, tmp_path):
     manifests = read_table(spark, source, "manifests")
     sources = Sources.from_dir(spark, source)
     folder = str(tmp_path / "reports")
-    listing = write_documents(rendered_reports(ReportBatch(manifests, sources)), folder)
+    listing = write_documents(rendered_reports(ReportBatch(manifests, sources)), folder, manifests)
     first = files_under(folder)
     assert len(first) == listing.count() > 0
     assert all(r["n_bytes"] > 0 for r in listing.collect())
     one_id = manifests.agg(F.min("manifest_id")).first()[0]
-    write_documents(rendered_reports(ReportBatch(manifests.where(F.col("manifest_id") == one_id), sources)), folder)
+    one = manifests.where(F.col("manifest_id") == one_id)
+    write_documents(rendered_reports(ReportBatch(one, sources)), folder, one)
     second = files_under(folder)
     assert first.items() <= second.items()
     assert all(f"manifest_id={one_id}/" in path for path in second.keys() - first.keys())
@@ -47,8 +50,8 @@ def test_run_log_round_trip_and_rerun(spark, data_dir, tmp_path):
     source = f"{data_dir}/sf0.001"
     batch = ReportBatch.from_dir(spark, source)
     folder = str(tmp_path / "log")
-    written = write_run_log(stamped_run_log(batch), folder)
-    write_run_log(stamped_run_log(batch), folder)
+    written = write_run_log(stamped_run_log(batch), folder, batch.manifests)
+    write_run_log(stamped_run_log(batch), folder, batch.manifests)
     back = read_run_log(spark, folder, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in written.schema))
     assert sorted(back.select(*written.columns).collect()) == sorted(written.collect())
 
@@ -104,8 +107,9 @@ def test_legacy_job_stores_one_document_per_request(spark, data_dir, tmp_path):
 def test_long_and_changed_titles(spark, tmp_path):
     schema = "manifest_id long, set_id int, report_id int, file_name string, html string"
     long = "1-" + "a_" * 99 + "." + "b" * 400 + ".html"
-    write_documents(spark.createDataFrame([(1, 0, -1, long, "x"), (2, 0, -1, "old.html", "y")], schema), str(tmp_path))
-    write_documents(spark.createDataFrame([(2, 0, -1, "new.html", "z")], schema), str(tmp_path))
+    for docs in ([(1, 0, -1, long, "x"), (2, 0, -1, "old.html", "y")], [(2, 0, -1, "new.html", "z")]):
+        table = spark.createDataFrame(docs, schema)
+        write_documents(table, str(tmp_path), table)
     stored = {r["file_name"]: r["html"] for r in read_documents(spark, str(tmp_path)).collect()}
     assert stored == {long: "x", "new.html": "z"}
     path = spark.range(1).select(stored_path(F.lit(long))).first()[0]
@@ -118,3 +122,22 @@ def test_totals_forget_years_that_left_the_source(spark, tables, tmp_path):
     for years in ([2020, 2021], [2021]):
         source = tables.write(experience=[row(y) for y in years])
         assert sorted(r["expyr"] for r in jobs.presum_experience(spark, source, settings).collect()) == years
+
+
+def test_a_rerun_without_reports_leaves_none_behind(spark, tables, tmp_path):
+    out, good, other = str(tmp_path / "out"), {"grpnums": ["0000000001"]}, batch({"grpnums": ["0000000002"]})
+    left = []
+    for requests in ([good, good], [{"grpnums": ["0000000001"], "reportType": "X"}], []):
+        source = tables.write(manifests=[batch(*requests), other])
+        run = ReportBatch.from_dir(spark, source)
+        run = run if requests == [good, good] else ReportBatch(run.manifests.where("manifest_id = 1"), run.sources)
+        run_batch(run, out)
+        log = read_run_log(spark, f"{out}/run_log", LOG_SCHEMA).collect()
+        documents = read_documents(spark, f"{out}/reports").collect()
+        left.append((sorted((r.manifest_id, r.status) for r in log), sorted(r.manifest_id for r in documents)))
+    kept = (2, "Success")
+    assert left == [([(1, "Success"), (1, "Success"), kept], [1, 1, 2]), ([(1, "Failure"), kept], [2]), ([kept], [2])]
+
+
+def test_nothing_stored_yet(spark, tmp_path):
+    assert read_documents(spark, str(tmp_path)).count() == read_run_log(spark, str(tmp_path), LOG_SCHEMA).count() == 0
