@@ -10,10 +10,12 @@ from lossrun.llm.fingerprints import fingerprint_documents
 from lossrun.llm.line_dedup import remove_repeated_passages
 from lossrun.llm.mixing import mix_sources
 from lossrun.llm.near_duplicates import near_duplicate_report
+from lossrun.llm.packing import pack_documents
 from lossrun.llm.page_text import page_text_report
 from lossrun.llm.personal_data import personal_data_report
 from lossrun.llm.quality import quality_report
 from lossrun.llm.sharding import shard_documents
+from lossrun.llm.source_audit import audit_sources
 from lossrun.llm.storage import read_table
 from lossrun.llm.tokens import token_report
 from lossrun.llm.vector_search import search_top_k
@@ -74,3 +76,13 @@ def source_mixture(spark: SparkSession, source_dir: str) -> DataFrame:
 def main_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The main text of every web page."""
     return page_text_report(read_table(spark, source_dir, "pages"))
+
+
+def source_divergence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How each source's words differ from its language's and other sources'."""
+    return audit_sources(read_table(spark, source_dir, "documents"))
+
+
+def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document, in pieces, packed into sequences of at most 1024 tokens."""
+    return pack_documents(read_table(spark, source_dir, "documents"))
