@@ -39,8 +39,8 @@ def plain(docs, least, top):
 
 @pytest.mark.parametrize("block", [5, 500_000])
 def test_equals_counting_everything(spark, monkeypatch, block):
-    monkeypatch.setattr(source_audit, "BLOCK_TERMS", block)
-    monkeypatch.setattr(source_audit, "BLOCK_SUMS", block)
+    for limit in ("BLOCK_ENTRIES", "BLOCK_SUMS", "MERGED_ROWS"):
+        monkeypatch.setattr(source_audit, limit, block)
     random.seed(block)
     words = "The the THE Éa éa ÉA ß x1y a_b don't 日本   İ über Über 12 @ [z] KK 𝄞 \u0085".split(" ") + [f"w{chr(97 + i)}" for i in range(20)]
     docs = [
