@@ -17,11 +17,12 @@ from lossrun.operators import book as bk
 from lossrun.operators import experience as ex
 from lossrun.operators import identity as ident
 from lossrun.operators import quantiles as qt
+from lossrun.operators import rating, repair
 from lossrun.operators import requests as rq
 from lossrun.operators import utilization as ut
 from lossrun.plans import inline as inline_plan
 from lossrun.plans.batch import ReportBatch
-from lossrun.plans.renewals import BookReports, write_book
+from lossrun.plans.renewals import BookReports, book_of, refresh_book, write_book
 from lossrun.plans.run import rendered_reports, stamped_run_log, write_legacy_documents
 from lossrun.plans.run import run_batch as run_batch_plan
 from lossrun.schemas import REPORT_KEY, REQUEST_KEY
@@ -32,6 +33,7 @@ from lossrun.sinks.writers import write_documents, write_whole_table
 from lossrun.sinks.writers import write_run_log as store_run_log
 from lossrun.sources import inline as inline_src
 from lossrun.sources.tables import Sources, read_table, stage_sources
+from lossrun.streaming.alerts import keep_run_alerts
 from lossrun.streaming.keyed import file_stream
 from lossrun.streaming.manifests import process_manifest_stream
 from lossrun.streaming.totals import keep_experience_totals, keep_latest_runs
@@ -248,6 +250,14 @@ def book_tie_out(spark: SparkSession, source_dir: str) -> DataFrame:
     return bk.book_tie_out(xref, experience, book_experience_by_uid(spark, source_dir))
 
 
+def rating_relativities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Relativities of every customer, line and year, balanced over the whole
+    book; one posting's claims count as 250,000 at most."""
+    shared_dir(spark)
+    postings = rating.capped_postings(read_table(spark, source_dir, "experience"))
+    return rating.rating_relativities(ex.book_experience_by_uid(read_table(spark, source_dir, "group_xref"), ex.presum_experience(postings)))
+
+
 def loss_ratio_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quantiles of customer loss ratios per line and year across the book."""
     return qt.loss_ratio_quantiles(book_experience_by_uid(spark, source_dir))
@@ -305,6 +315,13 @@ def benefit_usage_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     return qt.benefit_usage_quantiles(ut.book_utilization_totals(xref, presummed))
 
 
+def benefit_use_vs_book(spark: SparkSession, source_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Each customer's benefit counts against the rest of the book's."""
+    presummed = ut.presum_utilization(read_table(spark, source_dir, "utilization"))
+    totals = ut.book_utilization_totals(read_table(spark, source_dir, "group_xref"), presummed)
+    return bk.benefit_use_vs_book(totals, settings.threshold, settings.other_label)
+
+
 # ---- audits --------------------------------------------------------------------
 
 
@@ -327,6 +344,12 @@ def unmapped_fact_numbers(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def suggest_numbers(spark: SparkSession, source_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """The listed numbers that unlisted ones in facts or requests may have meant."""
+    b = _batch(spark, source_dir, settings)
+    return repair.suggest_numbers(b.sources.group_xref, b.sources.experience, b.sources.utilization, b.groups)
+
+
 def lob_description_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Line codes with more than one description."""
     return audits.lob_description_conflicts(
@@ -464,6 +487,12 @@ def book_reports(spark: SparkSession, source_dir: str, settings: ReportSettings
     return write_book(book, _out(spark, source_dir, settings, "book_reports"))
 
 
+def refresh_book_reports(spark: SparkSession, source_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Monthly refresh of the renewal run: rewrite the documents of ``book_reports``
+    whose contents changed since, and list them."""
+    return refresh_book(book_of(Sources.from_dir(spark, source_dir), settings), _out(spark, source_dir, settings, "book_reports"))
+
+
 def stream_experience_totals(spark: SparkSession, source_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Keep per-number experience totals current as postings stream in."""
     folder = _out(spark, source_dir, settings, "stream_experience_totals")
@@ -478,6 +507,14 @@ def stream_latest_runs(spark: SparkSession, source_dir: str, settings: ReportSet
     return keep_latest_runs(spark, log, f"{folder}/table", f"{folder}/checkpoint")
 
 
+def stream_run_alerts(spark: SparkSession, source_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Runs of a number's utilization report within the look-back after another
+    one, kept current as log rows stream in."""
+    folder = _out(spark, source_dir, settings, "stream_run_alerts")
+    log = file_stream(spark, source_dir, "utilization_log")
+    return keep_run_alerts(spark, log, f"{folder}/tables", f"{folder}/checkpoint", settings.lookback_days)
+
+
 # ---- inline documents ----------------------------------------------------------
 
 

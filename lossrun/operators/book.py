@@ -93,3 +93,29 @@ def book_tie_out(xref: DataFrame, experience: DataFrame, book: DataFrame) -> Dat
     return sources.join(booked, ["lob", "expyr", "measure"], "left").select(
         "lob", "expyr", "measure", "source", "unmapped", "unlabelled", "repeated", F.coalesce("book", F.lit(0)).cast(wide).alias("book")
     )
+
+
+def benefit_use_vs_book(totals: DataFrame, threshold: int = 5, other_label: str = "Other") -> DataFrame:
+    """Each customer's named benefit counts beside what the rest of the book leads
+    to expect: book_share is the benefit's part of the line's usage among all other
+    customers, expected the customer's line usage times that, ratio the count over
+    expected. Values without a divisor are NULL.
+
+    ``totals`` are book totals by customer. The whole book's usage per line and
+    benefit is a small table, so only it is joined; the customer's own part is then
+    taken out.
+    """
+    own = totals.groupBy("grpuid", "lob", "benefitdescription").agg(F.sum("utilization").alias("utilization"))
+    lines = own.groupBy("grpuid", "lob").agg(F.sum("utilization").alias("line_total"))
+    book_lines = lines.groupBy("lob").agg(F.sum("line_total").alias("book_line"))
+    book = own.groupBy("lob", "benefitdescription").agg(F.sum("utilization").alias("book_benefit")).join(book_lines, "lob")
+    named = own.where((F.col("utilization") >= threshold) & (F.col("benefitdescription") != other_label))
+    share = F.try_divide((F.col("book_benefit") - F.col("utilization")).cast("double"), (F.col("book_line") - F.col("line_total")).cast("double"))
+    expected = F.col("line_total") * F.col("book_share")
+    return (
+        named.join(lines, ["grpuid", "lob"])
+        .join(book, ["lob", "benefitdescription"])
+        .withColumn("book_share", share)
+        .withColumn("expected", expected)
+        .select("grpuid", "lob", "benefitdescription", "utilization", "book_share", "expected", F.try_divide(F.col("utilization").cast("double"), "expected").alias("ratio"))
+    )

@@ -328,7 +328,39 @@ CONFORM_SOURCES = """SELECT 'group_xref' AS table_name, count(*) AS rows_read FR
   UNION ALL SELECT 'utilization', count(*) FROM utilization
   UNION ALL SELECT 'utilization_log', count(*) FROM utilization_log"""
 
+SUGGEST_NUMBERS = """SELECT grpnum, suggested_grpnum, distance, n_rows, n_requests FROM (
+  SELECT u.grpnum, x.grpnum AS suggested_grpnum, CAST(min(damerau_levenshtein(form, x.grpnum)) AS INTEGER) AS distance,
+    any_value(n_rows) AS n_rows, any_value(n_requests) AS n_requests,
+    min(min(damerau_levenshtein(form, x.grpnum))) OVER (PARTITION BY u.grpnum) AS least
+  FROM (SELECT grpnum, CAST(sum(n) AS BIGINT) AS n_rows, CAST(sum(r) AS BIGINT) AS n_requests, unnest(list_distinct([trim(grpnum),
+          CASE WHEN regexp_full_match(trim(grpnum), '[0-9]{1,9}') THEN lpad(trim(grpnum), 10, '0') ELSE trim(grpnum) END])) AS form
+        FROM (SELECT grpnum, 1 AS n, 0 AS r FROM experience UNION ALL SELECT grpnum, 1, 0 FROM utilization
+              UNION ALL SELECT grpnum, 0, 1 FROM groups)
+        WHERE grpnum NOT IN (SELECT grpnum FROM group_xref) GROUP BY grpnum) u
+  JOIN (SELECT DISTINCT grpnum FROM group_xref) x ON damerau_levenshtein(form, x.grpnum) <= 1
+  GROUP BY u.grpnum, x.grpnum) WHERE distance = least"""
+BENEFIT_USE_VS_BOOK = """SELECT grpuid, lob, benefitdescription, CAST(n AS BIGINT) AS utilization, book_share,
+  line_total * book_share AS expected, n / nullif(line_total * book_share, 0) AS ratio
+  FROM (SELECT *, CAST(sum(n) OVER (PARTITION BY lob, benefitdescription) - n AS DOUBLE)
+               / nullif(CAST(sum(n) OVER (PARTITION BY lob) - line_total AS DOUBLE), 0) AS book_share
+        FROM (SELECT *, sum(n) OVER (PARTITION BY grpuid, lob) AS line_total
+              FROM (SELECT x.grpuid, u.lob, u.benefitdescription, coalesce(sum(u.utilization), 0) AS n
+                    FROM group_xref x JOIN utilization u ON u.grpnum = x.grpnum
+                    WHERE u.lob IS NOT NULL AND u.lobdesc IS NOT NULL AND u.benefitdescription IS NOT NULL
+                    GROUP BY ALL)))
+  WHERE n >= 5 AND benefitdescription <> 'Other'"""
+STREAM_RUN_ALERTS = """SELECT * FROM (
+  SELECT grpnum, runts, username, lag(runts) OVER w AS previous_runts, lag(username) OVER w AS previous_username
+  FROM (SELECT CASE WHEN regexp_full_match(part, '[0-9]{1,9}') THEN lpad(part, 10, '0') ELSE part END AS grpnum, runts, min(username) AS username
+        FROM (SELECT trim(unnest(string_split(grplist, ','))) AS part, runts, username FROM utilization_log)
+        WHERE part <> '' GROUP BY ALL)
+  WINDOW w AS (PARTITION BY grpnum ORDER BY runts))
+  WHERE runts - previous_runts <= INTERVAL 183 DAY"""
+
 QUERIES = {
+    "suggest_numbers": SUGGEST_NUMBERS,
+    "benefit_use_vs_book": BENEFIT_USE_VS_BOOK,
+    "stream_run_alerts": STREAM_RUN_ALERTS,
     "read_requests": READ_REQUESTS,
     "quarantine_manifests": QUARANTINE_MANIFESTS,
     "validate_requests": VALIDATE_REQUESTS,

@@ -34,6 +34,28 @@ def test_book_equals_requesting_every_customer(spark, data_dir, tmp_path):
     assert all(os.path.getsize(f"{listing}/../{r.path}") == r.n_bytes for r in stored)
 
 
+def test_refresh_writes_only_what_changed(spark, tables, tmp_path):
+    number = lambda n: f"000000000{n}"
+    xref = [("WYN", number(n), n, "WYN", number(n), f"Customer {n}") for n in (1, 2, 3, 4)]
+    fact = lambda n, premium: (number(n), "VI", "Vision", 2025, Decimal(premium), Decimal(50), None, None)
+    settings = ReportSettings(output_dir=str(tmp_path))
+    source = tables.write(xref=xref[:3], experience=[fact(n, 100) for n in (1, 2, 3)])
+    jobs.book_reports(spark, source, settings)
+    files = lambda: {p.name: (p.parent, p.stat().st_mtime_ns) for p in sorted(tmp_path.glob("book_reports/**/*.html"))}
+    before = files()
+    renamed = ("WYN", number(2), 2, "WYN", number(2), "Renamed")
+    unprinted = (number(1), "VI", "Vision", 2025, Decimal(0), Decimal(0), None, None)
+    source = tables.write(xref=[xref[0], renamed, *xref[2:]], experience=[fact(1, 100), unprinted, fact(2, 100), fact(3, 70)])
+    changed = {r.grpuid: r.changed for r in jobs.refresh_book_reports(spark, source, settings).collect()}
+    assert changed == {2: ["title", "roster"], 3: ["experience"], 4: ["new"]}
+    after = files()
+    assert after["1.html"] == before["1.html"] and all(after[f"{n}.html"] != before.get(f"{n}.html") for n in (2, 3, 4))
+    (listing,) = (p for p in tmp_path.glob("book_reports/*/listing"))
+    stored = {r.grpuid: (listing.parent / r.path).read_text() for r in spark.read.parquet(str(listing)).collect()}
+    assert sorted(stored) == [1, 2, 3, 4] and "Renamed" in stored[2] and "$70.00" in stored[3]
+    assert jobs.refresh_book_reports(spark, source, settings).count() == 0
+
+
 def test_legacy_documents(spark, tables, tmp_path):
     xref = [("WYN", "0000000001", 7, "WYN", "0000000001", "Harbour Bakers")]
     facts = [("0000000001", "VI", "Vision", 2025, Decimal(100), Decimal(50), None, None)]

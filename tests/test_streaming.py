@@ -1,5 +1,6 @@
 """Streams resume after a stop without losing or double-counting input."""
 
+import datetime as dt
 import re
 
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from lossrun import jobs
 from lossrun.operators.experience import presum_experience
 from lossrun.settings import ReportSettings
 from lossrun.sources.tables import Sources, conform, read_table
+from lossrun.streaming.alerts import keep_run_alerts
 from lossrun.streaming.keyed import file_stream, read_keyed, upsert_into
 from lossrun.streaming.manifests import process_manifest_stream
 from lossrun.streaming.totals import keep_experience_totals, keep_latest_runs
@@ -99,3 +101,16 @@ def test_snapshots_replace_older_batches(spark, tmp_path):
     assert sorted(now.collect()) == [("a", 5), ("b", None), ("c", 3)]
     plan = now._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"PartitionFilters: \[[^\]]*> 3", plan) and re.search(r"PartitionFilters: \[[^\]]*= 3", plan)
+
+
+def test_alerts_for_late_rows_and_after_a_stop(spark, tmp_path):
+    day = lambda n: dt.datetime(2026, 1, 1) + dt.timedelta(days=n)
+    first = [("0000000001", day(0), "ann"), ("2,0000000001", day(183), "bob"), ("2", day(400), None), ("3", day(0), "ann")]
+    late = [("1", day(100), "cy"), ("1", day(100), "al"), (" 2", day(217), None), ("2", day(216), "dan"), ("3", day(184), "ann"), ("1", day(183), "abe")]
+    folder, found = f"{tmp_path}/src/utilization_log.parquet", []
+    for rows in (first, late, late[:1]):
+        spark.createDataFrame(rows, "grplist string, runts timestamp_ntz, username string").coalesce(1).write.mode("append").parquet(folder)
+        log = file_stream(spark, f"{tmp_path}/src", "utilization_log")
+        found.append(sorted((int(r[0]), (r[1] - day(0)).days, r[2], (r[3] - day(0)).days, r[4]) for r in keep_run_alerts(spark, log, f"{tmp_path}/tables", f"{tmp_path}/ck").collect()))
+    assert found[0] == [(1, 183, "bob", 0, "ann")]
+    assert found[1] == found[2] == [(1, 100, "al", 0, "ann"), (1, 183, "abe", 100, "al"), (2, 216, "dan", 183, "bob"), (2, 217, None, 216, "dan"), (2, 400, None, 217, None)]
