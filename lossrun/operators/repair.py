@@ -37,7 +37,9 @@ def suggest_numbers(xref: DataFrame, experience: DataFrame, utilization: DataFra
     rows = counts(experience).unionAll(counts(utilization)).select("grpnum", F.col("n").alias("n_rows"), F.lit(0).alias("n_requests"))
     asked = counts(groups).select("grpnum", F.lit(0).alias("n_rows"), F.col("n").alias("n_requests"))
     listed = xref.select("grpnum").distinct()
-    unlisted = rows.unionAll(asked).groupBy("grpnum").agg(F.sum("n_rows").alias("n_rows"), F.sum("n_requests").alias("n_requests")).join(listed, "grpnum", "left_anti")
+    numbers = rows.unionAll(asked).groupBy("grpnum").agg(F.sum("n_rows").alias("n_rows"), F.sum("n_requests").alias("n_requests"))
+    # Not an anti-join: Spark would move that below the sums, to the single facts.
+    unlisted = numbers.join(listed.withColumn("listed", F.lit(True)), "grpnum", "left").where("listed IS NULL").drop("listed")
 
     mark = lambda kind, text: F.concat(F.lit(kind), text)
     replaced = lambda text: _each(F.length(text), lambda i: F.concat(i.cast("string"), F.lit(":"), _without(text, i)))
