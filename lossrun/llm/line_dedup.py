@@ -3,9 +3,9 @@
 A passage is repeated if each run of PASSAGE_WORDS words in it stands in an
 earlier document too, wherever lines begin or end. To compare few hashes, each
 run is named after the lowest hash of the shorter runs inside it, so equal runs
-have equal names. Neighbouring runs of one name form a stretch. Stretches that
-are alike wherever their name occurs are settled as a whole; only the others
-are compared run by run.
+have equal names. Neighbouring runs of one name form a stretch. A stretch that an
+earlier document has too is settled as a whole; only where stretches of one name
+differ, the first document with each of them is compared run by run.
 """
 
 from __future__ import annotations
@@ -16,10 +16,11 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lossrun.llm.storage import in_small_batches, saved
+from lossrun.llm.storage import in_small_batches, saved, stored
 
 PASSAGE_WORDS = 50
 WORD = re.compile(rb"\s*\S+")
@@ -121,8 +122,8 @@ def remove_repeated_passages(docs: DataFrame, least: int = PASSAGE_WORDS) -> Dat
 
     def open_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = []
-            for text, starts, counts in zip(batch["text"], batch["starts"], batch["counts"]):
+            found, unpacked = [], zstandard.ZstdDecompressor().decompress
+            for text, starts, counts in zip(batch["text"].map(lambda data: unpacked(data).decode()), batch["starts"], batch["counts"]):
                 at = np.concatenate([np.arange(start, start + count) for start, count in zip(starts, counts)])
                 found.append((run_hashes(word_hashes(text), least)[at].view(np.int64), at))
             yield rows(batch, found, ["run", "start"])
@@ -132,23 +133,33 @@ def remove_repeated_passages(docs: DataFrame, least: int = PASSAGE_WORDS) -> Dat
         ids = {name: np.repeat(batch[name].to_numpy(), sizes) for name in ("doc_id", "mark")}
         return pd.DataFrame(ids | {name: np.concatenate(column) for name, column in zip(names, zip(*found))})
 
-    def shared(table: DataFrame, key: str, *more: F.Column) -> DataFrame:
-        """Rows of ``table`` whose key occurs in several documents, with the first."""
-        owners = table.groupBy(key).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), *more)
-        return table.join(owners.where("first < last").drop("last"), key)
+    def shared(table: DataFrame, keys: list[str], *more: F.Column) -> DataFrame:
+        """Rows of ``table`` whose keys occur in several documents, with the first.
+        The owners are saved first, as Spark then splits very common keys."""
+        owners = table.groupBy(*keys).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), *more)
+        return table.join(saved(owners.where("first < last").drop("last")), keys)
 
-    found = texts.mapInPandas(stretch, "doc_id long, mark long, name long, words long, start int, runs int")
+    @F.pandas_udf("binary")
+    def packed(texts: pd.Series) -> pd.Series:
+        pack = zstandard.ZstdCompressor(level=1).compress
+        return texts.map(lambda text: pack(text.encode()))
+
+    found = stored(texts.mapInPandas(stretch, "doc_id long, mark long, name long, words long, start int, runs int"))
     alike = (F.min("words") == F.max("words")).alias("alike")
-    found = saved(shared(found, "name", alike).select("doc_id", "mark", "start", "runs", "first", "alike"))
-    unsettled = found.where("not alike").groupBy("doc_id", "mark").agg(F.collect_list(F.struct("start", "runs")).alias("parts"))
-    unsettled = texts.join(unsettled, ["doc_id", "mark"]).select(
+    found = stored(shared(found, ["name"], alike))
+    differing = found.where("not alike").drop("first", "alike")
+    copies = saved(shared(differing, ["name", "words"]).where("first < doc_id").select("doc_id", "mark", "start", "runs", "first"))
+    originals = differing.join(copies, ["doc_id", "mark", "start"], "left_anti")
+    unsettled = originals.groupBy("doc_id", "mark").agg(F.collect_list(F.struct("start", "runs")).alias("parts"))
+    unsettled = texts.withColumn("text", packed("text")).join(unsettled, ["doc_id", "mark"]).select(
         "doc_id", "mark", "text", F.col("parts.start").alias("starts"), F.col("parts.runs").alias("counts")
     )
-    single = saved(unsettled.mapInPandas(open_runs, "doc_id long, mark long, run long, start int"))
+    single = stored(unsettled.mapInPandas(open_runs, "doc_id long, mark long, run long, start int"))
     span = lambda table, runs: table.where("first < doc_id").select(
         "doc_id", "mark", F.struct("start", (F.col("start") + runs + (least - 1)).alias("end")).alias("span")
     )
-    spans = span(found.where("alike"), F.col("runs")).unionAll(span(shared(single, "run"), F.lit(1)))
+    spans = span(found.where("alike").unionByName(copies, allowMissingColumns=True), F.col("runs"))
+    spans = spans.unionAll(span(shared(single, ["run"]), F.lit(1)))
     return without_spans(docs, spans.groupBy("doc_id", "mark").agg(F.collect_list("span").alias("spans")))
 
 
