@@ -47,6 +47,12 @@ NATIONAL_ID = r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
 CONTEXT_CHARS = 40  # code points before a span in which context words count
 CONTEXT_GAIN = 0.3
 LEAST_SCORE = 0.5
+SLICE = 200  # matches whose spans are gathered at a time, as each one copies those before it
+
+
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value worked out once however often it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
 
 
 def _digits(match: Column) -> Column:
@@ -117,8 +123,17 @@ def _spans(text: Column, kind: Kind) -> Column:
         return F.struct(end.alias("at"), spans.alias("spans"))
 
     none = F.array().cast(f"array<{span}>")
-    start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
-    return F.when(text.rlike(kind.hint), F.aggregate(pieces, start, step, lambda s: s["spans"])).otherwise(none)
+
+    def gathered(pieces: Column) -> Column:
+        def next_slice(state: Column, number: Column) -> Column:
+            part = F.aggregate(F.slice(pieces, number * SLICE + 1, F.lit(SLICE)), F.struct(state["at"].alias("at"), none.alias("spans")), step)
+            return _bound(part, lambda p: F.struct(p["at"].alias("at"), F.concat(state["slices"], F.array(p["spans"])).alias("slices")))
+
+        start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<array<{span}>>").alias("slices"))
+        numbers = F.sequence(F.lit(0), F.floor((F.size(pieces) - 1) / SLICE).cast("int"))
+        return F.flatten(F.aggregate(numbers, start, next_slice, lambda s: s["slices"]))
+
+    return F.when(text.rlike(kind.hint), _bound(pieces, gathered)).otherwise(none)
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:

@@ -1,6 +1,9 @@
 import hashlib
 import random
 import re
+import time
+
+from pyspark.sql import functions as F
 
 from lossrun.llm.personal_data import find_personal_data, personal_data_report
 
@@ -78,3 +81,15 @@ def test_repeated_rows_empty_table_and_clashing_columns(spark):
     docs = spark.createDataFrame([(1, "a@b.c", "x"), (1, "a@b.c", "x"), (None, "a@b.c", None)], "doc_id long, text string, email string")
     assert [r.n_email for r in personal_data_report(docs).collect()] == [1, 1, 1]
     assert personal_data_report(docs.limit(0)).count() == 0
+
+
+def test_time_grows_with_the_matches(spark):
+    """Invented addresses; twice as many may not take four times as long."""
+    def seconds(n):
+        text = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(n) + F.col("id") * 0), lambda i: F.concat(F.lit("a"), i.cast("string"), F.lit("@b.cd"))), " ")
+        begun = time.monotonic()
+        assert find_personal_data(spark.range(1).select(F.col("id").alias("doc_id"), text.alias("text"))).select(F.size("email")).first()[0] == n
+        return time.monotonic() - begun
+
+    seconds(20_000)
+    assert seconds(80_000) < 6 * seconds(40_000) + 5 and seconds(80_000) < 60
