@@ -9,6 +9,7 @@ choice for the whole page in which nothing inside a dropped element is kept.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -63,19 +64,22 @@ class Page(HTMLParser):
         self.tags, self.parents, self.attributes = ["#page"], [-1], [{}]
         self.pieces: list[tuple[int, str]] = []
         self.open = [0]
+        self.depths: defaultdict[str, list[int]] = defaultdict(list)  # places in ``open`` by tag
         self.feed(html)
         self.close()
 
     def pop_to(self, tags: set[str] | frozenset[str], limits: set[str] | frozenset[str]) -> None:
         """Close the innermost open element of ``tags``, unless one of ``limits``
         lies further in."""
-        for depth in range(len(self.open) - 1, 0, -1):
-            tag = self.tags[self.open[depth]]
-            if tag in tags:
-                del self.open[depth:]
-                return
-            if tag in limits:
-                return
+        depth = self.innermost(tags)
+        if depth and (depth == len(self.open) - 1 or depth >= self.innermost(limits)):
+            for element in self.open[depth:]:
+                self.depths[self.tags[element]].pop()
+            del self.open[depth:]
+
+    def innermost(self, tags: set[str] | frozenset[str]) -> int:
+        """Place in ``open`` of the innermost element of ``tags``, 0 if none is open."""
+        return max((self.depths[tag][-1] for tag in tags if self.depths.get(tag)), default=0)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in IN_HEAD:
@@ -88,6 +92,7 @@ class Page(HTMLParser):
         self.parents.append(self.open[-1])
         self.attributes.append({k: v or "" for k, v in attrs if k in ("class", "id", "role")})
         if tag not in VOID:
+            self.depths[tag].append(len(self.open))
             self.open.append(len(self.tags) - 1)
         elif tag == "br":
             self.pieces.append((self.open[-1], " "))
@@ -101,7 +106,7 @@ class Page(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if self.tags[self.open[-1]] == "head" and WHITE.sub("", data):
-            self.open.pop()
+            self.pop_to({"head"}, frozenset())
         self.pieces.append((self.open[-1], data))
 
 

@@ -1,4 +1,6 @@
-from lossrun.llm.page_text import extract_main_text
+import time
+
+from lossrun.llm.page_text import Page, extract_main_text
 
 SCHEMA = "page_id long, url string, html string, text string"
 LONG = "Some words of a story, told at length and with care. " * 6
@@ -56,3 +58,11 @@ def test_articles_of_the_sample_pages(spark, data_dir):
         article = re.search("<article>(.*)</article>", source[row.page_id], re.S)[1]
         blocks = (" ".join(html.unescape(re.sub("<[^>]*>", " ", b)).split()) for b in re.split("</?(?:p|h1|h2)>", article))
         assert " ".join(row.text.split()) == " ".join(" ".join(b for b in blocks if b).split())
+
+
+def test_many_open_tags():
+    """Every tag looks for the elements that it ends, however many are open."""
+    for html in ("<b>" * 40_000, "<p><div>" + "<b>" * 40_000 + "<hr></i>" * 40_000):
+        begun = time.monotonic()
+        assert len(Page(html).tags) > 40_000
+        assert time.monotonic() - begun < 10
