@@ -18,12 +18,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lossrun.llm.storage import saved
-from lossrun.llm.vector_search import as_matrix, usable
+from lossrun.llm.vector_search import as_matrix, blocks_and_queries, rows_before_queries, usable
 
 SCALE = 256
 BLOCK_ROWS = 4096  # rows scored at a time
 BLOCK_ANCHORS = 64
-SHARD_ROWS = 250_000  # rows that one task holds, as 100 bytes or so each
 
 Pick = Callable[[np.ndarray, np.ndarray, np.ndarray, pd.Series], Iterator[tuple]]
 
@@ -83,35 +82,17 @@ def highest(scores: np.ndarray, ids: np.ndarray, k: int) -> list[tuple[int, int]
 def score_everywhere(rows: DataFrame, anchors: DataFrame, pick: Pick, schema: str) -> DataFrame:
     """What ``pick`` makes of every anchor's scores with every block of rows.
 
-    ``rows`` (vec_id, label, vector) are dealt to shards once; the anchors, far
-    fewer, go to every shard, behind its rows. A task keeps its shard's bit planes
-    and takes the anchors as they come. ``pick`` gets scores, ids and labels of a
-    block and one anchor; it returns rows of ``schema`` but for the anchor's
+    A task keeps the bit planes of its shard of rows and takes the anchors as they
+    come. ``pick`` gets scores, ids and labels of a block and one anchor; it returns rows of ``schema`` but for the anchor's
     vec_id and mark, which come first.
     """
-    n_rows, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
-    shards = max(-(-n_rows // SHARD_ROWS), min(-(-n_rows // BLOCK_ROWS), 4 * cores), 1)
-    rows = rows.withColumn("mark", F.lit(0).cast("long"))  # not null, as pandas would turn all marks into floats
-    dealt = rows.select("*", (F.monotonically_increasing_id() % shards).cast("int").alias("shard"), F.lit(False).alias("asks"))
-    sent = anchors.select("*", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), F.lit(True).alias("asks"))
+    def index(part: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        return part["vec_id"].to_numpy(np.int64), part["label"].to_numpy(np.int64), bit_planes(as_matrix(part["vector"]))
 
     def meet(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held, blocks = [], []
-        for batch in batches:
-            for asks, part in batch.groupby("asks"):
-                if not asks:
-                    held.append(part)
-                    if sum(map(len, held)) >= BLOCK_ROWS:
-                        blocks, held = [*blocks, index(held)], []
-                    continue
-                if held:
-                    blocks, held = [*blocks, index(held)], []
-                for at in range(0, len(part), BLOCK_ANCHORS):
-                    yield pd.DataFrame(answers(blocks, part.iloc[at : at + BLOCK_ANCHORS]), columns=names)
-
-    def index(held: list[pd.DataFrame]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        block = pd.concat(held)
-        return block["vec_id"].to_numpy(np.int64), block["label"].to_numpy(np.int64), bit_planes(as_matrix(block["vector"]))
+        for blocks, asked in blocks_and_queries(batches, index, BLOCK_ROWS):
+            for at in range(0, len(asked), BLOCK_ANCHORS):
+                yield pd.DataFrame(answers(blocks, asked.iloc[at : at + BLOCK_ANCHORS]), columns=names)
 
     def answers(blocks: list, asked: pd.DataFrame) -> Iterator[tuple]:
         matrix = as_matrix(asked["vector"])
@@ -121,8 +102,7 @@ def score_everywhere(rows: DataFrame, anchors: DataFrame, pick: Pick, schema: st
                 yield from ((anchor.vec_id, anchor.mark, *found) for found in pick(of_anchor, ids, labels, anchor))
 
     names = [field.split()[0] for field in schema.split(", ")]
-    together = sent.unionByName(dealt, allowMissingColumns=True).repartitionById(shards, "shard").sortWithinPartitions("asks")
-    return together.mapInPandas(meet, schema)
+    return rows_before_queries(rows, anchors).mapInPandas(meet, schema)
 
 
 def mine_hard_negatives(rows: DataFrame, anchors: DataFrame, positives: int = 5, negatives: int = 5, percent: int = 80) -> DataFrame:
@@ -142,7 +122,7 @@ def mine_hard_negatives(rows: DataFrame, anchors: DataFrame, positives: int = 5,
     numbers = lambda df: df.where(usable("embedding") & F.col("vec_id").isNotNull() & F.col("label").isNotNull()).select(
         F.col("vec_id").cast("long").alias("vec_id"), F.col("label").cast("long").alias("label"), whole.alias("vector")
     )
-    rows = saved(numbers(rows))
+    rows = saved(numbers(rows).withColumn("mark", F.lit(0).cast("long")))  # not null, as pandas would turn all marks into floats
     anchors = numbers(anchors).distinct().withColumn("mark", F.xxhash64("label", "vector"))
 
     def of_same_label(scores, ids, labels, anchor):

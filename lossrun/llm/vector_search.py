@@ -10,7 +10,8 @@ resolved by id.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import Any
 
 import numpy as np
 import pandas as pd
@@ -21,7 +22,7 @@ from lossrun.llm.storage import saved
 
 SCALE = 1024
 BLOCK_ROWS = 8192
-BLOCK_QUERIES = 512
+SHARD_ROWS = 250_000  # rows whose index one task holds, 100 bytes or so each
 
 Slices = list[np.ndarray]  # bitmaps by binary digit, lowest first
 
@@ -143,24 +144,56 @@ def scores_at(slices: Slices, rows: np.ndarray) -> list[int]:
     return values
 
 
-def top_of_block(ids: np.ndarray, matrix: np.ndarray, queries: pd.DataFrame, k: int) -> Iterator[tuple[int, int, int, int]]:
-    """(query_id, mark, vec_id, score) of the best k rows of a block for each query."""
-    bitmaps, low = slice_attributes(matrix)
-    everyone = np.packbits(np.arange(bitmaps.shape[2] * 64) < len(ids), bitorder="little").view(np.uint64)
-    place: dict[int, list[int]] = {}
-    for position, vec_id in enumerate(ids.tolist()):
-        place.setdefault(vec_id, []).append(position)
-    for query_id, mark, vector in zip(queries["query_id"].tolist(), queries["mark"].tolist(), queries["vector"]):
-        query = np.zeros(matrix.shape[1], np.int64)
-        shared = min(len(vector), len(query))
+class Block:
+    """The index of a block of rows."""
+
+    def __init__(self, ids: np.ndarray, matrix: np.ndarray):
+        self.ids, self.width = ids, matrix.shape[1]
+        self.bitmaps, self.low = slice_attributes(matrix)
+        self.everyone = np.packbits(np.arange(self.bitmaps.shape[2] * 64) < len(ids), bitorder="little").view(np.uint64)
+        self.places: dict[int, list[int]] = {}
+        for position, vec_id in enumerate(ids.tolist()):
+            self.places.setdefault(vec_id, []).append(position)
+
+    def best(self, query_id: int, vector: np.ndarray, k: int) -> list[tuple[int, int]]:
+        """(vec_id, score) of the k rows with the highest scores, but for the query's own."""
+        query = np.zeros(self.width, np.int64)
+        shared = min(len(vector), self.width)
         query[:shared] = vector[:shared]
-        valid = everyone.copy()
-        for own in place.get(query_id, []):
+        valid = self.everyone.copy()
+        for own in self.places.get(query_id, []):
             valid[own // 64] &= ~(np.uint64(1) << np.uint64(own % 64))
-        slices, shift = score_slices(bitmaps, low, query)
+        slices, shift = score_slices(self.bitmaps, self.low, query)
         rows = best_rows(slices, valid, k)
-        found = sorted(zip((-s - shift for s in scores_at(slices, rows)), ids[rows].tolist()))[:k]
-        yield from ((query_id, mark, vec_id, -score) for score, vec_id in found)
+        found = sorted(zip((-s - shift for s in scores_at(slices, rows)), self.ids[rows].tolist()))[:k]
+        return [(vec_id, -score) for score, vec_id in found]
+
+
+def rows_before_queries(rows: DataFrame, queries: DataFrame) -> DataFrame:
+    """Both tables in shards of up to SHARD_ROWS rows, one to a partition: first
+    its part of the rows, then all queries, which ``asks`` marks. So a task indexes
+    its rows once and takes the queries as they come; only the few queries are
+    copied. Columns that the rows lack are null there."""
+    n_rows, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
+    shards = max(-(-n_rows // SHARD_ROWS), min(-(-n_rows // BLOCK_ROWS), 4 * cores), 1)
+    dealt = rows.select("*", (F.monotonically_increasing_id() % shards).cast("int").alias("shard"), F.lit(False).alias("asks"))
+    sent = queries.select("*", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), F.lit(True).alias("asks"))
+    return sent.unionByName(dealt, allowMissingColumns=True).repartitionById(shards, "shard").sortWithinPartitions("asks")
+
+
+def blocks_and_queries(batches: Iterator[pd.DataFrame], index: Callable[[pd.DataFrame], Any], size: int) -> Iterator[tuple[list, pd.DataFrame]]:
+    """From a partition of ``rows_before_queries``: the indexes of its blocks of
+    about ``size`` rows, with each batch of queries."""
+    held, blocks = [], []
+    for batch in batches:
+        for asks, part in batch.groupby("asks"):
+            if not asks:
+                held.append(part)
+            if held and (asks or sum(map(len, held)) >= size):
+                blocks.append(index(pd.concat(held)))
+                held = []
+            if asks:
+                yield blocks, part
 
 
 def search_top_k(rows: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
@@ -172,45 +205,26 @@ def search_top_k(rows: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     components or no number, take no part; of vectors of unequal length, the
     missing components count as zero; rows without id take no part. Repeated
     rows are answers of their own, but equal queries are asked once; queries
-    that share an id but not the vector get k answers each. Every block of rows meets every block of
-    queries and returns k rows a query, so no task holds more than two blocks.
+    that share an id but not the vector get k answers each. Every shard of rows is
+    indexed once and returns k rows a query.
     """
     numbers = lambda df: df.where(usable("embedding") & F.col("vec_id").isNotNull()).select(
         F.col("vec_id").cast("long").alias("vec_id"), integers("embedding").alias("vector")
     )
-    rows, queries = saved(numbers(rows)), numbers(queries).distinct()
-    row_blocks, query_blocks = -(-rows.count() // BLOCK_ROWS), -(-queries.count() // BLOCK_QUERIES)
-
-    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held: list[pd.DataFrame] = []
-        for batch in batches:
-            held.append(batch)
-            if sum(map(len, held)) >= BLOCK_ROWS:
-                yield block(pd.concat(held))
-                held = []
-        if held:
-            yield block(pd.concat(held))
-
-    def block(part: pd.DataFrame) -> pd.DataFrame:
-        matrix = as_matrix(part["vector"])
-        return pd.DataFrame({"width": [matrix.shape[1]], "ids": [part["vec_id"].to_numpy("int64").tobytes()], "matrix": [matrix.tobytes()]})
-
-    blocks = rows.repartition(max(row_blocks, 1)).mapInPandas(pack, "width int, ids binary, matrix binary")
-    meetings = blocks.withColumn("query_block", F.explode(F.sequence(F.lit(0), F.lit(max(query_blocks, 1) - 1))))
-    query_block = F.pmod(F.xxhash64("vec_id"), F.lit(max(query_blocks, 1))).cast("int")
-    asked = queries.groupBy(query_block.alias("query_block")).agg(
-        F.collect_list(F.struct(F.col("vec_id").alias("query_id"), F.xxhash64("vector").alias("mark"), "vector")).alias("queries")
-    )
+    rows = saved(numbers(rows).withColumn("mark", F.lit(0).cast("long")))  # not null, as pandas would turn all marks into floats
+    queries = numbers(queries).distinct().withColumn("mark", F.xxhash64("vector"))
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for width, ids, matrix, asked_here in zip(batch["width"], batch["ids"], batch["matrix"], batch["queries"]):
-                ids = np.frombuffer(ids, np.int64)
-                matrix = np.frombuffer(matrix, np.int64).reshape(len(ids), width)
-                asked_here = pd.DataFrame({name: [q[name] for q in asked_here] for name in ("query_id", "mark", "vector")})
-                yield pd.DataFrame(top_of_block(ids, matrix, asked_here, k), columns=["query_id", "mark", "vec_id", "score"])
-
-    found = meetings.join(asked, "query_block").select("width", "ids", "matrix", "queries")
-    found = found.repartition(max(row_blocks * query_blocks, 1)).mapInPandas(search, "query_id long, mark long, vec_id long, score long")
+        index = lambda part: Block(part["vec_id"].to_numpy(np.int64), as_matrix(part["vector"]))
+        for blocks, asked in blocks_and_queries(batches, index, BLOCK_ROWS):
+            found = [
+                (query_id, mark, *answer)
+                for query_id, mark, vector in zip(asked["vec_id"].tolist(), asked["mark"].tolist(), asked["vector"])
+                for block in blocks
+                for answer in block.best(query_id, vector, k)
+            ]
+            yield pd.DataFrame(found, columns=["query_id", "mark", "vec_id", "score"])
+
+    found = rows_before_queries(rows, queries).mapInPandas(search, "query_id long, mark long, vec_id long, score long")
     best = Window.partitionBy("query_id", "mark").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
