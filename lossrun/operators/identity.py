@@ -53,31 +53,22 @@ def primary_roster(roster_uids: DataFrame, xref: DataFrame) -> DataFrame:
     return roster_uids.join(primaries, "grpuid").select(*REQUEST_KEY, *ROSTER_COLUMNS)
 
 
-def report_scope(valid: DataFrame, uids: DataFrame, roster: DataFrame) -> DataFrame:
+def report_scope(valid: DataFrame, customers: DataFrame, xref: DataFrame) -> DataFrame:
     """Which customers each report covers: (manifest_id, set_id, report_id, grpuid).
 
     The consolidated report (report_id -1) covers every resolved customer; a
     request resolving nothing keeps its report with grpuid NULL. Requests run
-    separately add one report per roster customer, numbered 0, 1, ... in
-    ascending grpuid.
+    separately add one report per roster customer with a primary record,
+    numbered 0, 1, ... in ascending grpuid. ``customers`` has one row per
+    request and customer, so a running count gives the numbers.
     """
-    consolidated = (
-        valid.select(*REQUEST_KEY)
-        .join(uids, REQUEST_KEY, "left")
-        .select(*REQUEST_KEY, F.lit(CONSOLIDATED).alias("report_id"), "grpuid")
-    )
-    separate = valid.where("run_separate").select(*REQUEST_KEY)
-    per_customer = (
-        roster.select(*REQUEST_KEY, "grpuid")
-        .distinct()
-        .join(separate, REQUEST_KEY, "left_semi")
-        .withColumn(
-            "report_id",
-            (F.dense_rank().over(Window.partitionBy(*REQUEST_KEY).orderBy("grpuid")) - 1).cast("int"),
-        )
-        .select(*REQUEST_KEY, "report_id", "grpuid")
-    )
-    return consolidated.unionByName(per_customer)
+    recorded = primary_records(xref).groupBy("grpuid").agg(F.lit(True).alias("recorded"))
+    covered = valid.select(*REQUEST_KEY, "run_separate").join(customers, REQUEST_KEY, "left").join(recorded, "grpuid", "left")
+    own_report = F.coalesce(F.col("run_separate") & F.col("on_roster") & F.col("recorded"), F.lit(False))
+    so_far = Window.partitionBy(*REQUEST_KEY).orderBy("grpuid").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    number = F.count(F.when(own_report, 1)).over(so_far).cast("int") - 1
+    reports = F.when(own_report, F.array(F.lit(CONSOLIDATED), number)).otherwise(F.array(F.lit(CONSOLIDATED)))
+    return covered.withColumn("reports", reports).select(*REQUEST_KEY, F.explode("reports").alias("report_id"), "grpuid")
 
 
 def expand_members(scope: DataFrame, xref: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lossrun.functions.text import abbreviate_keys, slugify
@@ -69,6 +69,7 @@ class ReportBatch:
         self.settings = settings
         self._presummed_experience = presummed_experience
         self._presummed_utilization = presummed_utilization
+        self._years = Observation()
 
     @classmethod
     def from_dir(cls, spark: SparkSession, source_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> "ReportBatch":
@@ -95,7 +96,13 @@ class ReportBatch:
             (F.col("valid") & F.col("report_type").isin("B", "E")).alias("has_experience"),
             (F.col("valid") & F.col("report_type").isin("B", "U")).alias("has_utilization"),
         )
-        return self._materialize(rows)
+        return self._store_requests(rows)
+
+    def _store_requests(self, rows: DataFrame) -> DataFrame:
+        """Materialize the requests and note the years that their experience
+        sections span."""
+        first, last = [F.when(F.col("has_experience"), F.col(c)) for c in ("from_year", "thru_year")]
+        return self._materialize(rows.observe(self._years, F.min(first).alias("first"), F.max(last).alias("last")))
 
     @cached_property
     def validated(self) -> DataFrame:
@@ -125,9 +132,9 @@ class ReportBatch:
     @cached_property
     def customers(self) -> DataFrame:
         """Customers of every request, and whether a roster system names them.
-        Stored, like the roster, scope and titles that follow from it: they are
+        The roster, scope and titles that follow from it are stored: they are
         small, and every output starts from them."""
-        return self._materialize(ident.resolve_customers(self.groups, self.sources.group_xref, self.settings.roster_systems))
+        return ident.resolve_customers(self.groups, self.sources.group_xref, self.settings.roster_systems)
 
     @cached_property
     def uids(self) -> DataFrame:
@@ -143,7 +150,7 @@ class ReportBatch:
 
     @cached_property
     def scope(self) -> DataFrame:
-        return self._materialize(ident.report_scope(self.valid, self.uids, self.roster))
+        return self._materialize(ident.report_scope(self.valid, self.customers, self.sources.group_xref))
 
     @cached_property
     def members(self) -> DataFrame:
@@ -157,8 +164,9 @@ class ReportBatch:
     def member_numbers(self) -> DataFrame | None:
         """Group numbers that any report of the batch covers; None if there are
         too many to send to every executor."""
-        numbers = self._materialize(self.members.select("grpnum").distinct())
-        return F.broadcast(numbers) if numbers.count() <= MOST_SENT_NUMBERS else None
+        seen = Observation()
+        numbers = self._materialize(self.members.select("grpnum").distinct().observe(seen, F.count(F.lit(1)).alias("n")))
+        return F.broadcast(numbers) if seen.get["n"] <= MOST_SENT_NUMBERS else None
 
     def _of_members(self, facts: DataFrame) -> DataFrame:
         """Facts of the batch's numbers, before they are summed. With too many
@@ -181,10 +189,11 @@ class ReportBatch:
         ``expyr``. Read from the small materialized request table, it reaches
         the fact scan as literal bounds: row groups (or year partitions of a
         materialized pre-summed table) outside the batch's years are skipped."""
-        bounds = self.valid.where("has_experience").agg(F.min("from_year"), F.max("thru_year")).first()
-        if bounds[0] is None:
+        self.checked  # stores the requests, if they are not yet
+        years = self._years.get
+        if years["first"] is None:
             return F.lit(False)
-        return F.col("expyr").between(F.lit(bounds[0]), F.lit(bounds[1]))
+        return F.col("expyr").between(F.lit(years["first"]), F.lit(years["last"]))
 
     @cached_property
     def experience_facts(self) -> DataFrame:

@@ -49,7 +49,7 @@ class BookReports(ReportBatch):
             F.lit("B").alias("report_type"),
             *[F.lit(True).alias(c) for c in ("valid", "run_separate", "has_experience", "has_utilization")],
         )
-        return self._materialize(rq.reporting_window(undated, self.settings))
+        return self._store_requests(rq.reporting_window(undated, self.settings))
 
     @cached_property
     def groups(self) -> DataFrame:

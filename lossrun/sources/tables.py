@@ -9,6 +9,7 @@ missing. Nothing is trimmed, deduplicated or dropped.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -95,12 +96,31 @@ class Sources:
 
     @classmethod
     def from_dir(cls, spark: SparkSession, source_dir: str) -> "Sources":
-        return cls(
-            group_xref=read_table(spark, source_dir, "group_xref"),
-            experience=read_table(spark, source_dir, "experience"),
-            utilization=read_table(spark, source_dir, "utilization"),
-            utilization_log=read_table(spark, source_dir, "utilization_log"),
-        )
+        return StoredSources(spark, source_dir)
+
+
+class StoredSources(Sources):
+    """The source tables of a folder, each opened when it is first used."""
+
+    def __init__(self, spark: SparkSession, source_dir: str):
+        self._spark = spark
+        self._source_dir = source_dir
+
+    @cached_property
+    def group_xref(self) -> DataFrame:
+        return read_table(self._spark, self._source_dir, "group_xref")
+
+    @cached_property
+    def experience(self) -> DataFrame:
+        return read_table(self._spark, self._source_dir, "experience")
+
+    @cached_property
+    def utilization(self) -> DataFrame:
+        return read_table(self._spark, self._source_dir, "utilization")
+
+    @cached_property
+    def utilization_log(self) -> DataFrame:
+        return read_table(self._spark, self._source_dir, "utilization_log")
 
 
 def stage_sources(spark: SparkSession, source_dir: str, staged_dir: str) -> DataFrame:
