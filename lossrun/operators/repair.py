@@ -31,7 +31,9 @@ def suggest_numbers(xref: DataFrame, experience: DataFrame, utilization: DataFra
     also padded to ten. Distance 1 is one character replaced, missing or extra, or
     two neighbours swapped. Texts one error apart share a key: the text itself, or
     the text with one character left out. So an equi-join finds all pairs, and a
-    key has no more texts than one character can vary.
+    key has no more texts than one character can vary. Each number has dozens of
+    keys, which Spark's size estimates leave out; so both sides are shuffled, and
+    neither is gathered on the driver to be broadcast.
     """
     counts = lambda df: df.groupBy("grpnum").agg(F.count("*").alias("n"))
     rows = counts(experience).unionAll(counts(utilization)).select("grpnum", F.col("n").alias("n_rows"), F.lit(0).alias("n_requests"))
@@ -39,7 +41,7 @@ def suggest_numbers(xref: DataFrame, experience: DataFrame, utilization: DataFra
     listed = xref.select("grpnum").distinct()
     numbers = rows.unionAll(asked).groupBy("grpnum").agg(F.sum("n_rows").alias("n_rows"), F.sum("n_requests").alias("n_requests"))
     # Not an anti-join: Spark would move that below the sums, to the single facts.
-    unlisted = numbers.join(listed.withColumn("listed", F.lit(True)), "grpnum", "left").where("listed IS NULL").drop("listed")
+    unlisted = numbers.join(listed.withColumn("listed", F.lit(True)).hint("merge"), "grpnum", "left").where("listed IS NULL").drop("listed")
 
     mark = lambda kind, text: F.concat(F.lit(kind), text)
     replaced = lambda text: _each(F.length(text), lambda i: F.concat(i.cast("string"), F.lit(":"), _without(text, i)))
@@ -49,12 +51,12 @@ def suggest_numbers(xref: DataFrame, experience: DataFrame, utilization: DataFra
 
     trimmed = F.trim(number)
     padded = F.when(trimmed.rlike(r"^[0-9]{1,9}\z"), F.lpad(trimmed, 10, "0"))
-    forms = unlisted.select("grpnum", F.explode(F.array_distinct(F.array(trimmed, F.coalesce(padded, trimmed)))).alias("form"))
+    forms = unlisted.select("*", F.explode(F.array_distinct(F.array(trimmed, F.coalesce(padded, trimmed)))).alias("form"))
     extra = _each(F.length(form), lambda i: mark("=", _without(form, i)))
     swaps = _each(F.length(form) - 1, lambda i: mark("=", _swapped(form, i)))
     keys = F.array_distinct(F.concat(F.array(mark("=", form), mark("-", form)), extra, swaps, replaced(form)))
-    found = forms.withColumn("key", F.explode(keys)).join(known, "key").groupBy("grpnum", "suggested_grpnum").agg(
+    found = forms.withColumn("key", F.explode(keys)).join(known.hint("merge"), "key").groupBy(*unlisted.columns, "suggested_grpnum").agg(
         F.min(F.when(form == F.col("suggested_grpnum"), 0).otherwise(1)).alias("distance")
     )
-    nearest = found.withColumn("least", F.min("distance").over(Window.partitionBy("grpnum"))).where("distance = least").drop("least")
-    return nearest.join(unlisted, "grpnum").select("grpnum", "suggested_grpnum", "distance", "n_rows", "n_requests")
+    nearest = found.withColumn("least", F.min("distance").over(Window.partitionBy("grpnum"))).where("distance = least")
+    return nearest.select("grpnum", "suggested_grpnum", "distance", "n_rows", "n_requests")

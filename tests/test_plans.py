@@ -42,6 +42,11 @@ def test_plan_shape_does_not_depend_on_request_count(spark, data_dir):
     assert operators(few) == operators(many)
 
 
+def test_keys_of_similar_numbers_are_not_gathered_on_the_driver(spark, data_dir):
+    text = plan_text(jobs.suggest_numbers(spark, f"{data_dir}/sf0.001"))
+    assert re.search(r"SortMergeJoin \[key", text) and "BroadcastExchange" not in text
+
+
 def test_experience_scan_reads_only_needed_columns(spark, data_dir):
     text = plan_text(jobs.loss_ratio(spark, f"{data_dir}/sf0.001"))
     assert "earnedprem" in text
