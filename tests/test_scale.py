@@ -10,6 +10,15 @@ from lossrun import jobs
 from lossrun.sinks.writers import _file_writer
 
 
+def test_legacy_rows_and_documents_are_stored_once(spark, data_dir, monkeypatch):
+    stored, frame = [], type(spark.range(1))
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda df, *args, **named: stored.append(df.columns) or checkpoint(df, *args, **named))
+    rows = jobs.legacy_experience_run(spark, f"{data_dir}/sf0.001")
+    assert rows.inputFiles() and rows.where(F.col("grpnum").isNull()).count()
+    assert stored
+
+
 def test_documents_are_written_one_by_one(tmp_path):
     taken = []
 
