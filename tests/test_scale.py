@@ -16,7 +16,7 @@ def test_legacy_rows_and_documents_are_stored_once(spark, data_dir, monkeypatch)
     monkeypatch.setattr(frame, "checkpoint", lambda df, *args, **named: stored.append(df.columns) or checkpoint(df, *args, **named))
     rows = jobs.legacy_experience_run(spark, f"{data_dir}/sf0.001")
     assert rows.inputFiles() and rows.where(F.col("grpnum").isNull()).count()
-    assert stored
+    assert stored and not any("html" in columns for columns in stored)
 
 
 def test_documents_are_written_one_by_one(tmp_path):
