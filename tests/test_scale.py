@@ -7,9 +7,28 @@ import pytest
 from pyspark.sql import functions as F
 
 from lossrun import jobs
+from lossrun.operators.spread import join_spread
 from lossrun.sinks.writers import _file_writer
 
 
+@pytest.mark.parametrize("most_pairs", [1, 7, 10**6])
+def test_pairs_of_a_busy_number_are_shared_and_complete(spark, most_pairs):
+    few = spark.createDataFrame([("A", i % 5) for i in range(20)] + [("B", 1), ("C", 2), (None, 3)], "grpnum string, request int")
+    many = spark.createDataFrame([("A", i % 30) for i in range(60)] + [("B", 1), ("B", 1), ("D", 2), (None, 3)], "grpnum string, fact int")
+    found = join_spread(few, many, ["grpnum"], most_pairs)
+    assert found.columns == ["grpnum", "request", "fact"]
+    assert Counter(map(tuple, found.collect())) == Counter(map(tuple, few.join(many, "grpnum").collect()))
+    if most_pairs == 7:
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert re.search(r"SortMergeJoin \[grpnum#\d+, piece", plan)
+
+
+@pytest.mark.parametrize("job, key", [(jobs.scoped_experience, "grpnum#\\d+, expyr")])
+def test_rows_of_busy_numbers_are_made_in_pieces(spark, data_dir, job, key):
+    plan = job(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert re.search(rf"SortMergeJoin \[{key}#\d+, piece", plan)
+
+
 def test_legacy_rows_and_documents_are_stored_once(spark, data_dir, monkeypatch):
     stored, frame = [], type(spark.range(1))
     checkpoint = frame.checkpoint
