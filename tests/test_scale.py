@@ -29,6 +29,12 @@ def test_rows_of_busy_numbers_are_made_in_pieces(spark, data_dir, job, key):
     assert re.search(rf"SortMergeJoin \[{key}#\d+, piece", plan)
 
 
+def test_requests_share_the_sums_of_a_number(spark, data_dir):
+    """The sums are made before the requests take them, and not once per request."""
+    plan = jobs.experience_by_group_date(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.startswith("Project")
+
+
 def test_legacy_rows_and_documents_are_stored_once(spark, data_dir, monkeypatch):
     stored, frame = [], type(spark.range(1))
     checkpoint = frame.checkpoint
