@@ -23,7 +23,7 @@ def test_pairs_of_a_busy_number_are_shared_and_complete(spark, most_pairs):
         assert re.search(r"SortMergeJoin \[grpnum#\d+, piece", plan)
 
 
-@pytest.mark.parametrize("job, key", [(jobs.scoped_experience, "grpnum#\\d+, expyr"), (jobs.scoped_utilization, "grpnum")])
+@pytest.mark.parametrize("job, key", [(jobs.scoped_experience, "grpnum#\\d+, expyr"), (jobs.scoped_utilization, "grpnum"), (jobs.recent_runs, "grplist")])
 def test_rows_of_busy_numbers_are_made_in_pieces(spark, data_dir, job, key):
     plan = job(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     assert re.search(rf"SortMergeJoin \[{key}#\d+, piece", plan)
