@@ -30,7 +30,7 @@ def rating_relativities(book: DataFrame) -> DataFrame:
     """
     cells = book.groupBy("grpuid", "lob", "expyr").agg(F.sum("earned_premium").alias("premium"), F.sum("incurred_claims").alias("claims"))
     cells = cells.where("premium > 0 AND claims >= 0").withColumn("weight", F.col("premium").cast("double"))
-    cells = cells.repartition("grpuid").checkpoint()
+    cells = cells.repartition("grpuid").sortWithinPartitions("grpuid").checkpoint()
 
     def summed(level: str) -> DataFrame:
         return cells.groupBy(level).agg(F.sum("premium").alias("premium"), F.sum("claims").alias("claims"))
@@ -45,8 +45,8 @@ def rating_relativities(book: DataFrame) -> DataFrame:
 
     def rated(rates: DataFrame) -> DataFrame:
         """Cells with their line's and year's rate and their customer's relativity,
-        which balances the customer."""
-        with_rate = cells.join(rates.select("lob", "expyr", (F.col("line") * F.col("year")).alias("rate")), ["lob", "expyr"])
+        which balances the customer. The rates, one per line and year, go to the cells."""
+        with_rate = cells.join(F.broadcast(rates.select("lob", "expyr", (F.col("line") * F.col("year")).alias("rate"))), ["lob", "expyr"])
         own = over("grpuid")
         return with_rate.withColumn("customer", F.coalesce(F.try_divide(F.sum(actual).over(own), F.sum(F.col("weight") * F.col("rate")).over(own)), F.lit(0.0)))
 

@@ -35,6 +35,11 @@ def test_requests_share_the_sums_of_a_number(spark, data_dir):
     assert plan.startswith("Project")
 
 
+def test_rates_go_to_the_cells(spark, data_dir):
+    plan = jobs.rating_relativities(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"SortMergeJoin \[lob#\d+, expyr", plan)
+
+
 def test_legacy_rows_and_documents_are_stored_once(spark, data_dir, monkeypatch):
     stored, frame = [], type(spark.range(1))
     checkpoint = frame.checkpoint
