@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lossrun import jobs
-from lossrun.operators.spread import join_spread
+from lossrun.operators.spread import join_spread, parts_for
 from lossrun.sinks.writers import _file_writer
 
 
@@ -29,6 +29,16 @@ def test_rows_of_busy_numbers_are_made_in_pieces(spark, data_dir, job, key):
     assert re.search(rf"SortMergeJoin \[{key}#\d+, piece", plan)
 
 
+@pytest.mark.parametrize("job", [jobs.bucket_small_counts])
+def test_reports_are_dealt_before_their_usage_is_summed(spark, data_dir, job):
+    plan = job(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"Exchange .*REPARTITION_BY_NUM.*\n\W*Project .*\n\W*\w*Join", plan)
+
+
+def test_parts_grow_with_the_rows_up_to_a_limit():
+    assert [parts_for(rows, 10) for rows in (0, 10, 11, 1990, 10**9)] == [1, 1, 2, 199, 200]
+
+
 def test_requests_share_the_sums_of_a_number(spark, data_dir):
     """The sums are made before the requests take them, and not once per request."""
     plan = jobs.experience_by_group_date(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
