@@ -43,16 +43,23 @@ def customers_without_primary(xref: DataFrame) -> DataFrame:
 def unmapped_fact_numbers(xref: DataFrame, experience: DataFrame, utilization: DataFrame) -> DataFrame:
     """Fact group numbers that equal no cross-reference number exactly.
 
-    Facts are counted per number first (map-side partial aggregation), so the
-    anti-join meets one row per distinct number instead of raw postings.
+    Listed numbers and those of both fact tables are counted in one grouping
+    (map-side partial aggregation), so a task holds each of its numbers once and
+    sorts none.
     """
-    known = xref.select("grpnum").distinct()
-
-    def unmapped(df: DataFrame, source: str) -> DataFrame:
-        counts = df.groupBy("grpnum").agg(F.count(F.lit(1)).alias("n_rows"))
-        return counts.join(known, "grpnum", "left_anti").select(F.lit(source).alias("source"), "grpnum", "n_rows")
-
-    return unmapped(experience, "experience").unionByName(unmapped(utilization, "utilization"))
+    rows = xref.where(F.col("grpnum").isNotNull()).select("grpnum", F.lit("listed").alias("source"))
+    facts = {"experience": experience, "utilization": utilization}
+    for source, df in facts.items():
+        rows = rows.unionByName(df.select("grpnum", F.lit(source).alias("source")))
+    count = lambda source: F.count(F.when(F.col("source") == source, 1))
+    numbers = rows.groupBy("grpnum").agg(count("listed").alias("listed"), *[count(source).alias(source) for source in facts])
+    per_source = F.array(*[F.struct(F.lit(source).alias("source"), F.col(source).alias("n_rows")) for source in facts])
+    return (
+        numbers.where(F.col("listed") == 0)
+        .select("grpnum", F.inline(per_source))
+        .where(F.col("n_rows") > 0)
+        .select("source", "grpnum", "n_rows")
+    )
 
 
 def lob_description_conflicts(experience: DataFrame, utilization: DataFrame) -> DataFrame:

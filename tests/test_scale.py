@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lossrun import jobs
+from lossrun.operators import audits
 from lossrun.operators.spread import join_spread, parts_for
 from lossrun.sinks.writers import _file_writer
 
@@ -35,6 +36,16 @@ def test_reports_are_dealt_before_their_usage_is_summed(spark, data_dir, job):
     assert re.search(r"Exchange .*REPARTITION_BY_NUM.*\n\W*Project .*\n\W*\w*Join", plan)
 
 
+def test_unmapped_numbers_are_found_without_sorting_them(spark):
+    xref = spark.createDataFrame([("A",), ("A",), (None,)], "grpnum string")
+    experience = spark.createDataFrame([("A",), ("B",), ("B",), ("A ",), (None,)], "grpnum string")
+    utilization = spark.createDataFrame([("B",), ("C",), ("A",)], "grpnum string")
+    found = audits.unmapped_fact_numbers(xref, experience, utilization)
+    rows = {("experience", "B", 2), ("experience", "A ", 1), ("experience", None, 1), ("utilization", "B", 1), ("utilization", "C", 1)}
+    assert Counter(map(tuple, found.collect())) == Counter(rows)
+    assert not re.search(r"Join|Sort", found._jdf.queryExecution().executedPlan().toString())
+
+
 def test_parts_grow_with_the_rows_up_to_a_limit():
     assert [parts_for(rows, 10) for rows in (0, 10, 11, 1990, 10**9)] == [1, 1, 2, 199, 200]
 
