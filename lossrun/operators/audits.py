@@ -8,9 +8,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lossrun.operators.spread import parts_for
 from lossrun.operators.utilization import UTIL_KEYS
 from lossrun.schemas import CONSOLIDATED, EXPERIENCE, REQUEST_KEY
 
+# Postings that one task compares with each other.
+ROWS_PER_TASK = 500_000
+
 
 def numbers_in_many_systems(xref: DataFrame) -> DataFrame:
     """Group numbers with more than one cross-reference row; a report counts
@@ -87,10 +91,15 @@ def lob_description_conflicts(experience: DataFrame, utilization: DataFrame) ->
 
 def duplicate_fact_rows(experience: DataFrame) -> DataFrame:
     """Experience rows stored more than once (NULL equal to NULL), with their
-    number of copies."""
+    number of copies.
+
+    Most rows have no copy, so counting them where they are read would hold
+    nearly all of a task's rows. They are first dealt into parts by their values.
+    """
     cols = [f.name for f in EXPERIENCE.fields]
     return (
-        experience.groupBy(*cols)
+        experience.repartition(parts_for(experience.count(), ROWS_PER_TASK), *cols)
+        .groupBy(*cols)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
     )

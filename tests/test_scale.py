@@ -46,6 +46,15 @@ def test_unmapped_numbers_are_found_without_sorting_them(spark):
     assert not re.search(r"Join|Sort", found._jdf.queryExecution().executedPlan().toString())
 
 
+def test_postings_are_dealt_before_their_copies_are_counted(spark):
+    columns = "grpnum string, lob string, lobdesc string, expyr int, earnedprem decimal(18,2), incclaims decimal(18,2), incurred_date date, inforce_certs bigint"
+    row = lambda number, certs: (number, "L", None, 2024, None, None, None, certs)
+    experience = spark.createDataFrame([row("A", 1), row("A", 1), row("A", 2), row("B", None), row("B", None), row("B", None)], columns)
+    found = audits.duplicate_fact_rows(experience)
+    assert {(r.grpnum, r.inforce_certs, r.copies) for r in found.collect()} == {("A", 1, 2), ("B", None, 3)}
+    assert re.search(r"HashAggregate.*\n\W*Exchange .*REPARTITION_BY_NUM", found._jdf.queryExecution().executedPlan().toString())
+
+
 def test_parts_grow_with_the_rows_up_to_a_limit():
     assert [parts_for(rows, 10) for rows in (0, 10, 11, 1990, 10**9)] == [1, 1, 2, 199, 200]
 
