@@ -30,7 +30,7 @@ def test_rows_of_busy_numbers_are_made_in_pieces(spark, data_dir, job, key):
     assert re.search(rf"SortMergeJoin \[{key}#\d+, piece", plan)
 
 
-@pytest.mark.parametrize("job", [jobs.bucket_small_counts, jobs.disclosed_small_counts, jobs.utilization_ranking])
+@pytest.mark.parametrize("job", [jobs.bucket_small_counts, jobs.disclosed_small_counts, jobs.utilization_ranking, jobs.utilization_summary])
 def test_reports_are_dealt_before_their_usage_is_summed(spark, data_dir, job):
     plan = job(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"Exchange .*REPARTITION_BY_NUM.*\n\W*Project .*\n\W*\w*Join", plan)
