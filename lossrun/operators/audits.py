@@ -8,13 +8,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lossrun.operators.spread import parts_for
+from lossrun.operators.spread import ROWS_PER_TASK, parts_for
 from lossrun.operators.utilization import UTIL_KEYS
 from lossrun.schemas import CONSOLIDATED, EXPERIENCE, REQUEST_KEY
 
-# Postings that one task compares with each other.
-ROWS_PER_TASK = 500_000
-
 
 def numbers_in_many_systems(xref: DataFrame) -> DataFrame:
     """Group numbers with more than one cross-reference row; a report counts

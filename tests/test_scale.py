@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from lossrun import jobs
 from lossrun.operators import audits
-from lossrun.operators.spread import join_spread, parts_for
+from lossrun.operators.spread import ROWS_PER_TASK, join_spread, parts_for
+from lossrun.operators.utilization import presum_utilization
 from lossrun.sinks.writers import _file_writer
 
 
@@ -36,6 +37,19 @@ def test_reports_are_dealt_before_their_usage_is_summed(spark, data_dir, job):
     assert re.search(r"Exchange .*REPARTITION_BY_NUM.*\n\W*Project .*\n\W*\w*Join", plan)
 
 
+@pytest.mark.parametrize("job", [jobs.disclosed_small_counts])
+def test_usage_is_dealt_before_it_is_summed_per_number(spark, data_dir, job):
+    plan = job(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"HashAggregate.*\n\W*Exchange .*REPARTITION_BY_NUM.*\n\W*BroadcastHashJoin \[grpnum.*LeftSemi", plan)
+
+
+def test_parts_of_the_usage_grow_with_its_rows(spark):
+    usage = spark.createDataFrame([("A", "L", "l", "b", 2), ("A", "L", "l", "b", None), ("A", "L", "l", "c", None), ("B", "L", None, "b", 1)], "grpnum string, lob string, lobdesc string, benefitdescription string, utilization bigint")
+    summed = presum_utilization(usage, 2 * ROWS_PER_TASK)
+    assert {tuple(r) for r in summed.collect()} == {("A", "L", "l", "b", 2, 2), ("A", "L", "l", "c", 0, 1)}
+    assert re.search(r"Exchange hashpartitioning\(grpnum#\d+, lob.*, 2\), REPARTITION_BY_NUM", summed._jdf.queryExecution().executedPlan().toString())
+
+
 def test_unmapped_numbers_are_found_without_sorting_them(spark):
     xref = spark.createDataFrame([("A",), ("A",), (None,)], "grpnum string")
     experience = spark.createDataFrame([("A",), ("B",), ("B",), ("A ",), (None,)], "grpnum string")
