@@ -37,7 +37,7 @@ def test_reports_are_dealt_before_their_usage_is_summed(spark, data_dir, job):
     assert re.search(r"Exchange .*REPARTITION_BY_NUM.*\n\W*Project .*\n\W*\w*Join", plan)
 
 
-@pytest.mark.parametrize("job", [jobs.disclosed_small_counts])
+@pytest.mark.parametrize("job", [jobs.disclosed_small_counts, jobs.utilization_ranking])
 def test_usage_is_dealt_before_it_is_summed_per_number(spark, data_dir, job):
     plan = job(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"HashAggregate.*\n\W*Exchange .*REPARTITION_BY_NUM.*\n\W*BroadcastHashJoin \[grpnum.*LeftSemi", plan)
@@ -50,6 +50,11 @@ def test_parts_of_the_usage_grow_with_its_rows(spark):
     assert re.search(r"Exchange hashpartitioning\(grpnum#\d+, lob.*, 2\), REPARTITION_BY_NUM", summed._jdf.queryExecution().executedPlan().toString())
 
 
+def test_printed_benefits_are_sorted_once(spark, data_dir):
+    plan = jobs.utilization_ranking(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"\bSort \[manifest_id#\d+L? ASC[^,]*, set_id[^,]*, report_id[^,]*, lob", plan)) == 1
+
+
 def test_unmapped_numbers_are_found_without_sorting_them(spark):
     xref = spark.createDataFrame([("A",), ("A",), (None,)], "grpnum string")
     experience = spark.createDataFrame([("A",), ("B",), ("B",), ("A ",), (None,)], "grpnum string")
