@@ -37,7 +37,7 @@ def test_reports_are_dealt_before_their_usage_is_summed(spark, data_dir, job):
     assert re.search(r"Exchange .*REPARTITION_BY_NUM.*\n\W*Project .*\n\W*\w*Join", plan)
 
 
-@pytest.mark.parametrize("job", [jobs.disclosed_small_counts, jobs.utilization_ranking])
+@pytest.mark.parametrize("job", [jobs.disclosed_small_counts, jobs.utilization_ranking, jobs.utilization_summary])
 def test_usage_is_dealt_before_it_is_summed_per_number(spark, data_dir, job):
     plan = job(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"HashAggregate.*\n\W*Exchange .*REPARTITION_BY_NUM.*\n\W*BroadcastHashJoin \[grpnum.*LeftSemi", plan)
